@@ -17,7 +17,7 @@ def strict_date(text: Column | str) -> Column:
     """``dd/MM/yyyy`` text as a date, null unless it is exactly that shape
     and a real calendar day (``31/02/2020``, ``05/03/21`` and ``n/d`` are null)."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(STRICT_DATE_PATTERN), F.try_to_date(c, F.lit("dd/MM/yyyy")))
+    return F.when(c.rlike(STRICT_DATE_PATTERN), F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def sha256_hex(c: Column) -> Column:

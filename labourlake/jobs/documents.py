@@ -33,3 +33,13 @@ def archive_keys(spark: SparkSession, root: str) -> DataFrame:
 def merge_instruments(spark: SparkSession, root: str) -> DataFrame:
     """One current row per archive key: latest metadata, latest successful document."""
     return Flow(spark, root).instruments
+
+
+# Reference SQL (DuckDB) for the document index; tests compare it with the job.
+DOCUMENT_CHECKSUMS_SQL = """
+SELECT DISTINCT run_id, url, status, CAST(octet_length(content) AS BIGINT) AS n_bytes,
+       coalesce(status IS NOT NULL AND status < 400 AND octet_length(content) > 0, false) AS ok,
+       CASE WHEN status IS NOT NULL AND status < 400 AND octet_length(content) > 0
+            THEN sha256(content) END AS pdf_sha256
+FROM blobs
+"""

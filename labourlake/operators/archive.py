@@ -76,16 +76,17 @@ OBSERVATION_LOG_COLUMNS = [
 ]
 
 
-def merge_instruments(obs: DataFrame) -> DataFrame:
+def merge_instruments(obs: DataFrame, order=None) -> DataFrame:
     """One current row per archive key.
 
     The metadata, lineage and ``doc_status`` come from the latest observation
     by seen_order; ``pdf_sha256`` and ``n_bytes`` from the latest observation
     whose download succeeded, null if none did; ``n_seen`` counts the key's
-    observations. Grouping is by archive key, which is spread evenly (an
+    observations. ``order`` replaces seen_order when observations come from
+    elsewhere too (an older archive). Grouping is by archive key, which is spread evenly (an
     instrument is seen a few times), and the aggregate combines map-side.
     """
-    order = seen_order()
+    order = seen_order() if order is None else order
     latest = F.struct(*[F.col(c) for c in LATEST_FIELDS])
     document = F.struct("pdf_sha256", "n_bytes")
     merged = obs.groupBy(*ARCHIVE_KEY).agg(

@@ -44,12 +44,12 @@ def parse_pages(
     Adds ``listing`` (the parsed table), ``page_sha256`` (SHA-256 of the html
     as UTF-8), ``failed`` (no capture) and ``n_valid`` (data rows with at
     least ``min_cells`` cells). Parsing and hashing run before the
-    de-duplicating shuffle, so later branches reuse one parse; ``html`` is
-    carried only when a consumer asks for it.
+    de-duplicating shuffle, so later branches reuse one parse.
 
     With ``persist`` the parsed pages are kept (memory, spilling to disk) so
     the cutoff's per-shard summary and the records read one parse; lost
-    blocks are recomputed from the scan.
+    blocks are recomputed from the scan. The raw html is dropped after
+    parsing; page snapshots read it from the scan by hash.
     """
     parsed = pages.withColumns(
         {
@@ -64,7 +64,7 @@ def parse_pages(
             ).cast("int"),
         }
     )
-    parsed = parsed.dropDuplicates(PAGE_KEY)
+    parsed = parsed.drop("html").dropDuplicates(PAGE_KEY)
     return parsed.persist(StorageLevel.MEMORY_AND_DISK) if persist else parsed
 
 

@@ -74,3 +74,18 @@ class Flow:
     @cached_property
     def instruments(self) -> DataFrame:
         return archive.merge_instruments(self.observations)
+
+
+def captured_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All captured pages with their ``source``: listing pages, plus pages
+    resolved from request attempts for runs that have no listing pages."""
+    from pyspark.sql import functions as F
+
+    from labourlake.operators.crawl import resolve_attempts
+
+    listing = listing_pages(spark, root, distinct=False).withColumn("source", F.lit("listing_pages"))
+    resolved = resolve_attempts(read_table(spark, root, "fetch_log")).select(
+        "run_id", "uf", "tipo_codigo", "pagina", "fetched_at", "html", F.lit("fetch_log").alias("source")
+    )
+    listed_runs = listing.select("run_id").distinct()
+    return listing.unionByName(resolved.join(listed_runs, "run_id", "left_anti"))
