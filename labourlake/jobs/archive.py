@@ -39,9 +39,11 @@ def metadata_json(spark: SparkSession, root: str) -> DataFrame:
     meta = writers.metadata_json(Flow(spark, root).instruments)
     path = fresh_output(spark, "metadata_json")
     writers.write_metadata_json(meta, path)
-    return spark.read.schema("json string, uf string, ano string, tipo string").text(path).select(
-        "uf", "ano", "tipo", F.get_json_object("json", "$.id_mediador").alias("_id"), "json"
-    ).withColumn("safe_id", F.replace(F.col("_id"), F.lit("/"), F.lit("_"))).select("uf", "ano", "tipo", "safe_id", "json")
+    lines = spark.read.text(path).withColumnRenamed("value", "json")
+    key = F.from_json("json", "uf string, ano string, tipo string, id_mediador string")
+    return lines.select(key.alias("k"), "json").select(
+        "k.uf", "k.ano", "k.tipo", F.replace(F.col("k.id_mediador"), F.lit("/"), F.lit("_")).alias("safe_id"), "json"
+    )
 
 
 def page_snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +59,7 @@ def document_sink(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-empty downloaded documents, stored once per checksum."""
     flow = Flow(spark, root)
     path = fresh_output(spark, "document_store")
-    writers.append_new_hashes(spark, writers.document_store(flow.observations, flow.table("blobs")), path, "pdf_sha256", writers.DOCUMENT_STORE)
+    writers.append_new_hashes(spark, writers.document_store(flow.observations, flow.blobs), path, "pdf_sha256", writers.DOCUMENT_STORE)
     return spark.read.schema(writers.DOCUMENT_STORE).parquet(path)
 
 

@@ -46,7 +46,7 @@ def shared_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _store(flow: Flow) -> DataFrame:
-    return writers.document_store(flow.observations, flow.table("blobs"))
+    return writers.document_store(flow.observations, flow.blobs)
 
 
 def orphan_documents(spark: SparkSession, root: str) -> DataFrame:

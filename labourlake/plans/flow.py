@@ -22,6 +22,8 @@ class Flow:
         spark: SparkSession,
         root: str,
         pages: DataFrame | None = None,
+        types: DataFrame | None = None,
+        blobs: DataFrame | None = None,
         origin: str = documents.DEFAULT_ORIGIN,
         css_class: str = extract.DEFAULT_CLASS,
         min_cells: int = extract.MIN_CELLS,
@@ -29,6 +31,8 @@ class Flow:
         self.spark = spark
         self.root = root
         self._pages = pages
+        self._types = types
+        self._blobs = blobs
         self.origin = origin
         self.css_class = css_class
         self.min_cells = min_cells
@@ -45,7 +49,11 @@ class Flow:
 
     @cached_property
     def types(self) -> DataFrame:
-        return self.table("instrument_types")
+        return self._types if self._types is not None else self.table("instrument_types")
+
+    @cached_property
+    def blobs(self) -> DataFrame:
+        return self._blobs if self._blobs is not None else self.table("blobs")
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -65,7 +73,7 @@ class Flow:
 
     @cached_property
     def checksums(self) -> DataFrame:
-        return documents.document_checksums(self.table("blobs"))
+        return documents.document_checksums(self.blobs)
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from labourlake.functions.columns import sha256_hex
-from labourlake.schemas import ARCHIVE_KEY, INSTRUMENTS, RECORD_FIELDS, ROW_KEY
+from labourlake.schemas import ARCHIVE_KEY, INSTRUMENTS, RECORD_FIELDS
 
 PARTITIONS = ["uf", "ano", "tipo"]
 
@@ -76,15 +76,8 @@ def metadata_json(instruments: DataFrame) -> DataFrame:
 
 
 def write_metadata_json(meta: DataFrame, path: str) -> None:
-    """Write the JSON objects as JSON Lines text files, one folder per partition."""
-    (
-        meta.select(*PARTITIONS, "json")
-        .hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .text(path)
-    )
+    """Write the JSON objects as JSON Lines text files (one object per line)."""
+    meta.select("json").hint("rebalance").write.mode("overwrite").text(path)
 
 
 def page_snapshots(pages: DataFrame, records: DataFrame) -> DataFrame:
@@ -130,8 +123,3 @@ def append_new_hashes(spark: SparkSession, rows: DataFrame, path: str, key: str,
     fresh.write.mode("append").parquet(path)
 
 
-def append_observations(spark: SparkSession, obs: DataFrame, path: str, schema: str) -> None:
-    """Append observations whose key (run, shard, page, row) the log does not hold."""
-    stored = _read_or_none(spark, path, schema) if _exists(spark, path) else None
-    fresh = obs if stored is None else obs.join(stored.select(*ROW_KEY), ROW_KEY, "left_anti")
-    fresh.write.mode("append").partitionBy("run_id").parquet(path)
