@@ -41,3 +41,37 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", row_boun
     if row_bound is not None and row_bound <= BROADCAST_ROW_LIMIT:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+# A key referenced by at least this many big-side rows is joined by broadcast.
+HOT_KEY_ROWS = 50_000
+# At most this many hot keys are split off; beyond it the join is left to
+# adaptive execution's skew handling.
+MAX_HOT_KEYS = 1_000
+
+
+def join_hot_split(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    counts: DataFrame,
+    how: str = "inner",
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Join ``small`` (a few rows per key) into ``big`` whose ``key`` may be hot.
+
+    ``counts`` holds ``(key, n)``: an upper bound on big's rows per key,
+    already known upstream (for documents, their references). Keys with
+    ``n >= hot_rows`` are hot; there are at most ``sum(n) / hot_rows`` of
+    them and at most :data:`MAX_HOT_KEYS` are taken. Big's rows of hot keys
+    join a broadcast copy of small's rows for those keys, so no task receives
+    a hot key's rows; the rest takes the regular shuffle join. Rows with a
+    null key stay on the regular side (for an outer join they keep nulls).
+    """
+    hot = [r[0] for r in counts.filter(F.col("n") >= hot_rows).select(key).limit(MAX_HOT_KEYS + 1).collect()]
+    if not hot or len(hot) > MAX_HOT_KEYS:
+        return big.join(small, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    cold = big.filter(~is_hot).join(small.filter(~is_hot), key, how)
+    warm = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
+    return cold.unionByName(warm)

@@ -81,3 +81,10 @@ def approx_distinct_instruments(spark: SparkSession, root: str) -> DataFrame:
 def document_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of stored document sizes per type."""
     return catalog.document_size_quantiles(Flow(spark, root).instruments)
+
+
+def party_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Parties grouped into the networks their shared instruments form."""
+    from labourlake.operators.parties import party_network_components as components
+
+    return components(Flow(spark, root).instruments)

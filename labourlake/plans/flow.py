@@ -83,6 +83,27 @@ class Flow:
     def instruments(self) -> DataFrame:
         return archive.merge_instruments(self.observations)
 
+    @cached_property
+    def document_store(self) -> DataFrame:
+        """Each distinct stored document once: hash, size, bytes, references."""
+        from labourlake.sinks.writers import document_store
+
+        return document_store(self.observations, self.blobs)
+
+    @cached_property
+    def document_refs(self) -> DataFrame:
+        """``(pdf_sha256, n)``: observations that stored each document."""
+        from pyspark.sql import functions as F
+
+        ok = self.observations.filter(F.col("doc_status") == "ok")
+        return ok.groupBy("pdf_sha256").agg(F.count(F.lit(1)).alias("n"))
+
+    @cached_property
+    def document_texts(self) -> DataFrame:
+        from labourlake.operators.texts import document_texts
+
+        return document_texts(self.document_store)
+
 
 def captured_pages(spark: SparkSession, root: str) -> DataFrame:
     """All captured pages with their ``source``: listing pages, plus pages
