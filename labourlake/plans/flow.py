@@ -57,7 +57,7 @@ class Flow:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return extract.parse_pages(self.pages, self.css_class, self.min_cells)
+        return extract.parse_pages(spread_over_cores(self.pages), self.css_class, self.min_cells)
 
     @cached_property
     def n_shards(self) -> int:
@@ -105,6 +105,24 @@ class Flow:
         return document_texts(self.document_store)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many tasks as the cluster has cores.
+
+    Parsing a page is the costliest step per row and runs in Python. A scan
+    yields one task per file split, so a few large files (or one file with
+    one row group) would parse on a few cores while the rest wait. When the
+    scan has fewer partitions than the default parallelism, rows are spread
+    round-robin first; a large input already has enough splits and is left
+    as it is, with no extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def captured_pages(spark: SparkSession, root: str) -> DataFrame:
     """All captured pages with their ``source``: listing pages, plus pages
     resolved from request attempts for runs that have no listing pages."""

@@ -40,11 +40,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def write_instruments(instruments: DataFrame, path: str) -> None:
     """Write instruments partitioned by uf, ano and tipo, replacing touched partitions.
 
-    Rows are rebalanced on the partition columns first: each partition folder
-    gets few files, and a large partition is split over several tasks.
+    Rows are range-partitioned on the archive key (uf, ano, tipo, safe_id)
+    into the session's shuffle partition count first. Each task then writes a
+    contiguous run of keys: a partition folder gets one file unless it
+    straddles two ranges, folders are written by all tasks at once even when
+    the table is small, and a folder far larger than the rest is cut into
+    several ranges, so no task writes a hot folder alone.
     """
+    n = max(
+        int(instruments.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        instruments.sparkSession.sparkContext.defaultParallelism,
+    )
     (
-        instruments.hint("rebalance", *PARTITIONS)
+        instruments.repartitionByRange(n, *ARCHIVE_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
