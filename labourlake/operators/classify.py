@@ -28,7 +28,9 @@ from labourlake.schemas import ARCHIVE_KEY
 
 LABELS = ["CCT", "ACT", "ADITIVO"]
 HOLDOUT_FOLDS = 5
-NUM_FEATURES = 1 << 18
+# Hashed word buckets: the gradient of each optimiser step has 3 x this many
+# numbers, so it is kept moderate; collisions cost little accuracy here.
+NUM_FEATURES = 1 << 16
 
 
 def labelled_texts(instruments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def labelled_texts(instruments: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def type_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def type_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="features_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),

@@ -100,9 +100,14 @@ class Flow:
 
     @cached_property
     def document_texts(self) -> DataFrame:
+        """Text of each stored document, kept (memory, spilling to disk) once
+        computed: clause, wage and search jobs read it in several branches,
+        and the text is far smaller than the bodies it comes from."""
+        from pyspark import StorageLevel
+
         from labourlake.operators.texts import document_texts
 
-        return document_texts(self.document_store)
+        return document_texts(self.document_store).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
