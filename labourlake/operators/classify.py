@@ -2,10 +2,12 @@
 
 The label is the type the registry was asked for when the instrument was
 listed. Features are the words of the parties text and of the document text:
-lower-cased word tokens, hashed into a fixed-size term-frequency vector and
-weighted by inverse document frequency. A multinomial logistic regression is
-fitted with Spark ML, whose optimiser aggregates gradients over partitions,
-so training scales with the executors, not the driver.
+lower-cased word tokens, hashed into a fixed-size vector of word presence
+(0 or 1). A multinomial logistic regression is fitted with Spark ML, whose
+optimiser aggregates gradients over partitions, so training scales with the
+executors, not the driver. Presence features left unscaled worked better on
+held-out instruments than TF-IDF weights or standardised features: a rare
+but decisive word such as "aditivo" keeps its full weight.
 
 One instrument in five, chosen by a hash of its archive key, is held out of
 training; every instrument, held out or not, gets a prediction, so the
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +55,14 @@ def labelled_texts(instruments: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def type_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
+def type_pipeline(reg_param: float = 0.001, max_iter: int = 50) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="features_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=NUM_FEATURES),
-            IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(family="multinomial", regParam=reg_param, maxIter=max_iter),
+            HashingTF(inputCol="_words", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
+            LogisticRegression(
+                family="multinomial", regParam=reg_param, maxIter=max_iter, standardization=False
+            ),
         ]
     )
 

@@ -47,14 +47,21 @@ ORDINALS = {
     "UNICA": 1,
 }
 
-# Start of a clause heading: the word CLÁUSULA (any case, accent optional).
-CLAUSE_START = r"(?iu)(?=\bCL[AÁ]USULA\s)"
-# A clause: heading word, its number (ordinal words, or digits with an
-# optional ordinal mark), a dash, colon or full stop, the title up to a colon,
+# The number of a clause: digits with an optional ordinal mark, or one or two
+# ordinal words.
+_CLAUSE_NUMBER = r"(?:[0-9]+\s*[ºªoa°]?|[A-ZÀ-Ýa-zà-ý]+(?:\s+[A-ZÀ-Ýa-zà-ý]+)?)"
+# Start of a clause heading: at the start of the text, of a line or of a
+# sentence, the word CLÁUSULA (any case, accent optional), its number and a
+# dash, colon or full stop. A reference inside a sentence ("conforme a
+# cláusula terceira, ...") does not start a clause.
+CLAUSE_START = (
+    r"(?iu)(?:(?<![\s\S])|(?<=\n)|(?<=[.;:!?]\s{1,5}))"
+    r"(?=CL[AÁ]USULA\s+" + _CLAUSE_NUMBER + r"\s*[-–—.:])"
+)
+# A clause: heading word, its number, the separator, the title up to a colon,
 # new line or full stop, and the body.
 CLAUSE_SHAPE = (
-    r"(?isu)^CL[AÁ]USULA\s+"
-    r"((?:[0-9]+\s*[ºªoa°]?)|(?:[A-ZÀ-Ýa-zà-ý]+(?:\s+[A-ZÀ-Ýa-zà-ý]+)?))"
+    r"(?isu)^CL[AÁ]USULA\s+(" + _CLAUSE_NUMBER + r")"
     r"\s*[-–—.:]\s*([^:\n]*?)\s*(?::|\n|\.(?:\s|$))\s*(.*?)\s*$"
 )
 
@@ -111,12 +118,13 @@ def document_clauses(texts: DataFrame) -> DataFrame:
 
     The text is cut before every ``CLÁUSULA`` heading; each piece gives the
     clause's ordinal as written, its number, its title and its body. Text
-    before the first heading is not a clause.
+    before the first heading is not a clause; a heading whose number is not
+    an ordinal keeps the ordinal as written and a null number.
     """
     pieces = texts.filter(F.col("text").isNotNull()).select(
         "pdf_sha256", F.posexplode(F.split("text", CLAUSE_START)).alias("_pos", "_piece")
     )
-    heads = pieces.filter(F.col("_piece").rlike(r"(?iu)^CL[AÁ]USULA\s"))
+    heads = pieces.filter(F.col("_piece").rlike(r"(?iu)^CL[AÁ]USULA\s+" + _CLAUSE_NUMBER + r"\s*[-–—.:]"))
     shaped = heads.select(
         "pdf_sha256",
         "_pos",

@@ -53,7 +53,7 @@ TEXTS = [
         "a" * 64,
         "CCT 2020/2021 - Sindicato dos Trabalhadores em Hotéis, Bares e Similares de Zépi e Sindicato Patronal de Zépi. "
         "CLÁUSULA PRIMEIRA - VIGÊNCIA: doze meses. CLAUSULA DÉCIMA QUINTA - PISO SALARIAL DOS VIGIAS: R$ 1.234,56 por hora. "
-        "Cláusula 3ª – REAJUSTE: 5%.",
+        "Cláusula 3ª – REAJUSTE: 5%, conforme a cláusula primeira, e a CLÁUSULA DÉCIMA QUINTA.",
     ),
     ("b" * 64, "Documento sem cláusulas numeradas."),
     ("c" * 64, "ACT - Sindicato dos Químicos e Farmacêuticos de Xupi e Teca Ltda. CLAUSULA TERCEIRA - PISO SALARIAL: R$ 987 mensais."),
@@ -72,7 +72,7 @@ def test_clauses(text_frame):
     assert got == [
         ("a", 0, "PRIMEIRA", 1, "VIGÊNCIA", "doze meses."),
         ("a", 1, "DÉCIMA QUINTA", 15, "PISO SALARIAL DOS VIGIAS", "R$ 1.234,56 por hora."),
-        ("a", 2, "3ª", 3, "REAJUSTE", "5%."),
+        ("a", 2, "3ª", 3, "REAJUSTE", "5%, conforme a cláusula primeira, e a CLÁUSULA DÉCIMA QUINTA."),
         ("c", 0, "TERCEIRA", 3, "PISO SALARIAL", "R$ 987 mensais."),
         ("d", 0, "XYZ", None, "TITULO", "corpo. PISO: R$ 12,5"),
     ]
