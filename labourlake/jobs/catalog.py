@@ -88,3 +88,11 @@ def party_network_components(spark: SparkSession, root: str) -> DataFrame:
     from labourlake.operators.parties import party_network_components as components
 
     return components(Flow(spark, root).instruments)
+
+
+def party_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Each party of each current instrument as a workers' union, an
+    employers' union or an employer, with its company tax id if named."""
+    from labourlake.operators.parties import party_roles as roles
+
+    return roles(Flow(spark, root).instruments)

@@ -189,3 +189,35 @@ def per_instrument(instruments: DataFrame, per_document: DataFrame, refs: DataFr
     used to split off hot documents."""
     carriers = instruments.filter(F.col("pdf_sha256").isNotNull()).select(*ARCHIVE_KEY, "id_mediador", "pdf_sha256")
     return join_hot_split(carriers, per_document, "pdf_sha256", refs, "inner")
+
+
+def clause_catalog(placed_clauses: DataFrame) -> DataFrame:
+    """Per state, type and clause title: how many current instruments carry a
+    clause of that title, and in how many distinct documents.
+
+    ``placed_clauses`` are clauses placed on instruments (archive key,
+    ``pdf_sha256``, ``title``). Titles are compared accent-folded, upper-cased
+    and with white space collapsed; the most frequent spelling is shown.
+    """
+    titled = placed_clauses.filter(F.col("title").isNotNull() & (F.trim("title") != "")).select(
+        "uf",
+        "tipo",
+        "safe_id",
+        "ano",
+        "pdf_sha256",
+        "title",
+        F.upper(F.regexp_replace(fold_accents(F.trim("title")), r"\s+", " ")).alias("title_key"),
+    )
+    spellings = (
+        titled.groupBy("uf", "tipo", "title_key", "title")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("uf", "tipo", "title_key")
+        .agg(F.max_by("title", F.struct("_n", F.col("title"))).alias("title"))
+    )
+    counts = titled.groupBy("uf", "tipo", "title_key").agg(
+        F.count_distinct("ano", "safe_id").alias("n_instruments"),
+        F.count_distinct("pdf_sha256").alias("n_documents"),
+    )
+    return counts.join(spellings, ["uf", "tipo", "title_key"]).select(
+        "uf", "tipo", "title_key", "title", "n_instruments", "n_documents"
+    )
