@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.operators import catalog
+from labourlake.operators import catalog, parties
 from labourlake.plans.flow import Flow
 from labourlake.sources.tables import read_table
 
@@ -85,14 +85,10 @@ def document_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def party_network_components(spark: SparkSession, root: str) -> DataFrame:
     """Parties grouped into the networks their shared instruments form."""
-    from labourlake.operators.parties import party_network_components as components
-
-    return components(Flow(spark, root).instruments)
+    return parties.party_network_components(Flow(spark, root).instruments)
 
 
 def party_roles(spark: SparkSession, root: str) -> DataFrame:
     """Each party of each current instrument as a workers' union, an
     employers' union or an employer, with its company tax id if named."""
-    from labourlake.operators.parties import party_roles as roles
-
-    return roles(Flow(spark, root).instruments)
+    return parties.party_roles(Flow(spark, root).instruments)
