@@ -55,7 +55,7 @@ def labelled_texts(instruments: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def type_pipeline(reg_param: float = 0.001, max_iter: int = 50) -> Pipeline:
+def type_pipeline(reg_param: float = 0.001, max_iter: int = 30) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="features_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
