@@ -7,10 +7,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for tables with large binary values. Document bodies run to
+# hundreds of kilobytes, so a default Arrow batch of 10,000 rows sent to a
+# Python helper, or a default Parquet reader batch of 4,096 rows, could need
+# gigabytes; these bound both. Apply them on a cluster too.
+LARGE_VALUE_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+
+
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "labourlake") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
+    builder = SparkSession.builder
+    for key, value in LARGE_VALUE_CONF.items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
