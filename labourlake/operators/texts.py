@@ -76,6 +76,9 @@ WAGE_FLOOR = (
     r"(?iu)PISO(?:\s+SALARIAL)?(?:\s+(?:DE|DO|DA|DOS|DAS|PARA(?:\s+[OA]S?)?)\s+([^:;]{1,120}?))?"
     r"\s*[:\-–]\s*R\$\s*(" + _AMOUNT + r")(?:\s+(" + _PERIOD + r"))?"
 )
+# A raise: REAJUSTE, up to a colon, and a percentage with a decimal comma.
+RAISE = r"(?iu)REAJUSTE[^:\n]{0,80}:\s*([0-9]{1,3}(?:,[0-9]{1,2})?)\s*%"
+
 # The category a union stands for: "Sindicato dos <category> de <Place>".
 # The place is one or more capitalised words; when another party follows
 # ("... de <Place> e <party>") the category runs to the last such place, so
@@ -221,3 +224,37 @@ def clause_catalog(placed_clauses: DataFrame) -> DataFrame:
     return counts.join(spellings, ["uf", "tipo", "title_key"]).select(
         "uf", "tipo", "title_key", "title", "n_instruments", "n_documents"
     )
+
+
+def document_pay_terms(texts: DataFrame) -> DataFrame:
+    """Per document: the first monthly wage floor and the first raise
+    percentage it states (null when it states none)."""
+    floors = document_wage_floors(texts).filter(F.col("period") == "month")
+    first_floor = floors.groupBy("pdf_sha256").agg(F.min_by("amount", "floor_idx").alias("monthly_floor"))
+    raise_text = F.regexp_extract("text", RAISE, 1)
+    raises = texts.filter(F.col("text").isNotNull()).select(
+        "pdf_sha256",
+        F.replace(F.nullif(raise_text, F.lit("")), F.lit(","), F.lit(".")).try_cast("decimal(5,2)").alias("raise_pct"),
+    )
+    return raises.join(first_floor, "pdf_sha256", "left").filter(
+        F.col("raise_pct").isNotNull() | F.col("monthly_floor").isNotNull()
+    )
+
+
+def wage_floor_stats(placed_terms: DataFrame) -> DataFrame:
+    """Per state, type and registration year: instruments stating a monthly
+    wage floor, its minimum, exact median and maximum, and the exact median
+    raise percentage. ``placed_terms`` are pay terms placed on instruments.
+
+    Medians are exact (the mean of the two middle values for an even count);
+    the aggregate keeps one count per distinct value of a group, and amounts
+    repeat, so even a group holding much of the data stays small.
+    """
+    return placed_terms.groupBy("uf", "tipo", "ano").agg(
+        F.count("monthly_floor").alias("n_with_floor"),
+        F.min("monthly_floor").alias("min_floor"),
+        F.median("monthly_floor").cast("decimal(14,2)").alias("median_floor"),
+        F.max("monthly_floor").alias("max_floor"),
+        F.count("raise_pct").alias("n_with_raise"),
+        F.median("raise_pct").cast("decimal(5,2)").alias("median_raise_pct"),
+    )
