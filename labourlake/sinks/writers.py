@@ -21,6 +21,7 @@ PARTITIONS = ["uf", "ano", "tipo"]
 
 PAGE_SNAPSHOTS = "page_sha256 string, html string, n_records bigint"
 DOCUMENT_STORE = "pdf_sha256 string, n_bytes bigint, content binary, n_refs bigint"
+DOCUMENT_TEXTS = "pdf_sha256 string, n_bytes bigint, kind string, text string, n_streams int, n_blocks int"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -131,3 +132,17 @@ def append_new_hashes(spark: SparkSession, rows: DataFrame, path: str, key: str,
     fresh.write.mode("append").parquet(path)
 
 
+
+
+def append_new_texts(spark: SparkSession, store_rows: DataFrame, path: str) -> None:
+    """Append the text of documents the text table at ``path`` does not hold.
+
+    Documents already stored are removed before their text is read, so each
+    document is read once over all ingests; the store rows arrive grouped by
+    hash, and the anti join keeps that partitioning.
+    """
+    from labourlake.operators.texts import document_texts
+
+    stored = _read_or_none(spark, path, DOCUMENT_TEXTS) if _exists(spark, path) else None
+    fresh = store_rows if stored is None else store_rows.join(stored.select("pdf_sha256"), "pdf_sha256", "left_anti")
+    document_texts(fresh.select("pdf_sha256", "n_bytes", "content")).write.mode("append").parquet(path)
