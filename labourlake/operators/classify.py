@@ -67,16 +67,19 @@ def type_pipeline(reg_param: float = 0.001, max_iter: int = 30) -> Pipeline:
     )
 
 
-def classify_types(instruments: DataFrame, texts: DataFrame) -> DataFrame:
+def classify_types(instruments: DataFrame, texts: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit on the labelled instruments not held out and score all of them.
 
     Returns the archive key, ``id_mediador``, ``predicted_tipo``,
     ``probability`` (of the predicted type), ``held_out`` and ``correct``
-    (null for an unknown type).
+    (null for an unknown type). With ``model_path`` the fitted pipeline is
+    saved there, so new instruments can be scored without training again.
     """
     data = labelled_texts(instruments, texts).persist(StorageLevel.MEMORY_AND_DISK)
     train = data.filter(~F.col("held_out") & F.col("label").isNotNull())
     model = type_pipeline().fit(train)
+    if model_path is not None:
+        model.write().overwrite().save(model_path)
     scored = model.transform(data)
     names = F.array(*[F.lit(x) for x in LABELS])
     predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
