@@ -68,7 +68,8 @@ def join_hot_split(
     a hot key's rows; the rest takes the regular shuffle join. Rows with a
     null key stay on the regular side (for an outer join they keep nulls).
     """
-    hot = [r[0] for r in counts.filter(F.col("n") >= hot_rows).select(key).limit(MAX_HOT_KEYS + 1).collect()]
+    found = counts.filter(F.col(key).isNotNull() & (F.col("n") >= hot_rows)).select(key)
+    hot = [r[0] for r in found.limit(MAX_HOT_KEYS + 1).collect()]
     if not hot or len(hot) > MAX_HOT_KEYS:
         return big.join(small, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
