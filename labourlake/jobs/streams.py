@@ -40,3 +40,8 @@ def stream_ingest_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archive kept current while listing pages stream in."""
     table = f"instruments_{uuid.uuid4().hex[:10]}"
     return streams.stream_ingest_archive(spark, root, fresh_output(spark, "stream-archive"), table)
+
+
+def stream_document_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Text of each successful document body as responses stream in, once per hash."""
+    return streams.stream_document_texts(spark, root, fresh_output(spark, "stream-texts"))

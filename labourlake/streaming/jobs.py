@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labourlake.operators import crawl, extract
 from labourlake.plans.flow import Flow
-from labourlake.schemas import FETCH_LOG, INSTRUMENTS, LISTING_PAGES, PAGE_KEY, SHARD_KEY
+from labourlake.schemas import BLOBS, FETCH_LOG, INSTRUMENTS, LISTING_PAGES, PAGE_KEY, SHARD_KEY
 from labourlake.sinks import writers
 from labourlake.streaming import state
 
@@ -227,3 +227,36 @@ def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str)
     run_to_end(read_stream(spark, root, "listing_pages", LISTING_PAGES).writeStream.foreachBatch(sink), f"{out}/checkpoint")
     spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table).select(*INSTRUMENT_COLUMNS)
+
+
+# -- document texts: once per new document hash ----------------------------------
+
+
+def stream_document_texts(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Readable text of every successful, non-empty document body as
+    responses arrive, stored once per SHA-256.
+
+    Each micro-batch hashes its bodies where they are read, keeps one body
+    per hash, drops hashes the text table already holds and reads only the
+    rest, so a body served again (a placeholder, a replayed batch after a
+    restart) is never read twice. Returns the text table read back.
+    """
+    from labourlake.functions.columns import sha256_hex
+
+    responses = read_stream(spark, folder, "blobs", BLOBS)
+    ok = F.col("status").isNotNull() & (F.col("status") < 400) & (F.length("content") > 0)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        bodies = (
+            batch.filter(ok)
+            .select(sha256_hex(F.col("content")).alias("pdf_sha256"), "content")
+            .groupBy("pdf_sha256")
+            .agg(F.any_value("content").alias("content"))
+            .withColumn("n_bytes", F.length("content").cast("bigint"))
+        )
+        writers.append_new_texts(spark, bodies, f"{out}/texts")
+
+    run_to_end(responses.writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    if not writers._exists(spark, f"{out}/texts"):
+        return spark.createDataFrame([], writers.DOCUMENT_TEXTS)
+    return spark.read.schema(writers.DOCUMENT_TEXTS).parquet(f"{out}/texts")
