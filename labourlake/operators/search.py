@@ -20,9 +20,39 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labourlake.operators.texts import fold_accents
+from labourlake.operators.texts import ACCENTED, PLAIN, fold_accents
 
 DEFAULT_QUESTION = "qual é o piso salarial mensal da categoria?"
+
+# Related terms of collective agreements, keyed by accent-folded lower-case
+# word: a question naming one also looks for the others, so "aumento" finds
+# raise clauses titled "reajuste" although the words share no trigram.
+RELATED_TERMS = {
+    "piso": ["salário", "salarial", "remuneração", "mínimo"],
+    "salario": ["piso", "salarial", "remuneração", "vencimento"],
+    "salarios": ["piso", "salarial", "remuneração", "vencimento"],
+    "remuneracao": ["salário", "piso", "vencimento"],
+    "minimo": ["piso"],
+    "aumento": ["reajuste", "correção"],
+    "reajuste": ["aumento", "correção", "índice"],
+    "correcao": ["reajuste", "aumento"],
+    "ferias": ["descanso", "repouso"],
+    "jornada": ["horas", "horário", "expediente"],
+    "extra": ["extraordinárias", "adicional", "suplementar"],
+    "extras": ["extraordinárias", "adicional", "suplementar"],
+    "vigencia": ["prazo", "validade", "período"],
+    "validade": ["vigência", "prazo"],
+    "prazo": ["vigência", "validade"],
+    "beneficio": ["auxílio", "vale", "benefícios"],
+    "alimentacao": ["refeição", "vale", "alimentação"],
+    "refeicao": ["alimentação", "vale"],
+    "transporte": ["vale", "deslocamento"],
+    "saude": ["médica", "assistência", "plano"],
+    "demissao": ["rescisão", "dispensa", "desligamento"],
+    "rescisao": ["demissão", "dispensa", "desligamento"],
+    "contribuicao": ["desconto", "mensalidade", "assistencial"],
+    "estabilidade": ["garantia", "emprego"],
+}
 TOP_K = 20
 # Letters a-z and the space: the alphabet of normalised text. Digits are left
 # out: amounts and dates say nothing about what a clause is about.
@@ -36,6 +66,14 @@ def normalised(text):
     return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
 
 
+def expand_question(question: str) -> str:
+    """The question followed by the related terms of each of its words."""
+    folded = question.lower().translate(str.maketrans(ACCENTED.lower(), PLAIN.lower()))
+    words = "".join(ch if "a" <= ch <= "z" else " " for ch in folded).split()
+    extra = [term for w in words for term in RELATED_TERMS.get(w, [])]
+    return " ".join([question, *extra])
+
+
 def trigram_counts(df: DataFrame, key: list[str], text: str) -> DataFrame:
     """``key + (gram, tf)``: how often each trigram occurs in each text."""
     padded = df.select(*key, normalised(F.col(text)).alias("_t")).filter(F.length("_t") >= 3)
@@ -50,7 +88,8 @@ def _weight(tf, idf):
 
 
 def rank_clauses(clauses: DataFrame, question: str = DEFAULT_QUESTION, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` clauses for ``question`` by TF-IDF cosine over character trigrams.
+    """Top ``k`` clauses for ``question`` by TF-IDF cosine over character
+    trigrams; the question is first expanded with related terms.
 
     ``clauses`` has ``pdf_sha256``, ``clause_idx``, ``title`` and ``body``.
     Returns them with ``score`` (cosine, 0 to 1) and ``rank`` (1-based).
@@ -66,7 +105,8 @@ def rank_clauses(clauses: DataFrame, question: str = DEFAULT_QUESTION, k: int =
     weighted = tf.join(F.broadcast(idf), "gram").select(*key, "gram", _weight(F.col("tf"), F.col("idf")).alias("w"))
     norms = weighted.groupBy(*key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
 
-    q = trigram_counts(spark.createDataFrame([(question,)], "question string"), [], "question")
+    expanded = expand_question(question)
+    q = trigram_counts(spark.createDataFrame([(expanded,)], "question string"), [], "question")
     q_idf = q.join(F.broadcast(idf), "gram", "left").select(
         "gram", _weight(F.col("tf"), F.coalesce("idf", F.log(F.lit(1.0) + n_docs) + 1.0)).alias("qw")
     )

@@ -156,7 +156,7 @@ def _cosine_ranking(clauses, question):
     def vec(c):
         return {g: (1 + math.log(tf)) * ((math.log((1 + n) / (1 + df[g])) + 1) if g in df else math.log(1 + n) + 1) for g, tf in c.items()}
 
-    q = vec(grams(question))
+    q = vec(grams(search.expand_question(question)))
     qn = math.sqrt(sum(v * v for v in q.values()))
     scores = {}
     for k, c in docs.items():
@@ -186,3 +186,17 @@ def test_clause_search_against_plain_cosine(spark):
         assert math.isclose(s, w, rel_tol=1e-9)
     assert [g[2] for g in got] == [1, 2, 3]
     assert got[0][0] == ("s1", 0)
+
+
+def test_clause_search_finds_related_terms(spark):
+    # Clauses made up for the test: the question's word "aumento" appears in
+    # none of them.
+    clauses = [
+        ("s1", 0, "PISO SALARIAL", "R$ 1.000,00 mensais."),
+        ("s1", 1, "REAJUSTE", "5% sobre os salários."),
+        ("s2", 0, "VIGÊNCIA", "doze meses"),
+    ]
+    df = spark.createDataFrame(clauses, "pdf_sha256 string, clause_idx int, title string, body string")
+    top = search.rank_clauses(df, "Qual foi o aumento?", k=1).collect()
+    assert [(r.pdf_sha256, r.clause_idx) for r in top] == [("s1", 1)]
+    assert "reajuste" in search.expand_question("Qual foi o AUMENTO?")
