@@ -92,11 +92,11 @@ class Flow:
 
     @cached_property
     def document_refs(self) -> DataFrame:
-        """``(pdf_sha256, n)``: observations that stored each document."""
+        """``(pdf_sha256, n)``: observations that stored each document, read
+        from the kept document texts so no other pass over the flow is made."""
         from pyspark.sql import functions as F
 
-        ok = self.observations.filter(F.col("doc_status") == "ok")
-        return ok.groupBy("pdf_sha256").agg(F.count(F.lit(1)).alias("n"))
+        return self.document_texts.select("pdf_sha256", F.col("n_refs").alias("n"))
 
     @cached_property
     def document_texts(self) -> DataFrame:
