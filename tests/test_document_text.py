@@ -200,3 +200,16 @@ def test_clause_search_finds_related_terms(spark):
     top = search.rank_clauses(df, "Qual foi o aumento?", k=1).collect()
     assert [(r.pdf_sha256, r.clause_idx) for r in top] == [("s1", 1)]
     assert "reajuste" in search.expand_question("Qual foi o AUMENTO?")
+
+
+def test_pay_terms(spark):
+    # Document texts made up for the test: a raise with a space before the
+    # percent sign, an hourly floor before a monthly one, and no terms at all.
+    rows = [
+        ("a" * 64, "CLAUSULA SEGUNDA - REAJUSTE SALARIAL: 5,25 % a partir de maio. PISO: R$ 10,00 por hora. PISO SALARIAL: R$ 2.000,00 mensais."),
+        ("b" * 64, "CLAUSULA PRIMEIRA - VIGÊNCIA: doze meses."),
+        ("c" * 64, "REAJUSTE: 3%."),
+    ]
+    df = spark.createDataFrame(rows, "pdf_sha256 string, text string")
+    got = {r.pdf_sha256[0]: (r.monthly_floor, r.raise_pct) for r in texts.document_pay_terms(df).collect()}
+    assert got == {"a": (Decimal("2000.00"), Decimal("5.25")), "c": (None, Decimal("3.00"))}
