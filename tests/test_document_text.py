@@ -213,3 +213,11 @@ def test_pay_terms(spark):
     df = spark.createDataFrame(rows, "pdf_sha256 string, text string")
     got = {r.pdf_sha256[0]: (r.monthly_floor, r.raise_pct) for r in texts.document_pay_terms(df).collect()}
     assert got == {"a": (Decimal("2000.00"), Decimal("5.25")), "c": (None, Decimal("3.00"))}
+
+
+def test_ordinals_and_question_words(spark):
+    words = ["PRIMEIRA", "Vigésima Primeira", "trigesima", "12ª", "OUTRA"]
+    df = spark.createDataFrame([(w,) for w in words], "ordinal string")
+    got = [r.n for r in df.select(texts.ordinal_value(df["ordinal"]).alias("n")).collect()]
+    assert got == [1, 21, 30, 12, None]
+    assert "descanso" in search.expand_question("Quantos dias de FÉRIAS?")
