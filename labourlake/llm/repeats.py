@@ -147,7 +147,8 @@ def remove_repeats(
     key, text = ["doc_id", "text_hash"], F.col(text_col)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.xxhash64(text), F.lit(0)).alias("text_hash"), text.alias("text"))
     found = stored(seeds(docs, window, gram), "stretches")
-    again = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Stored, so that the join deals both sides itself and can split an anchor that very many documents share.
+    again = stored(found.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated_anchors")
     shared = stored(found.join(again, "anchor", "left_semi"), "shared_stretches")
 
     place = F.struct("doc_id", "text_hash", "first", "last")
@@ -156,13 +157,14 @@ def remove_repeats(
 
     # One stretch of each kind stands for all; a single one may still share some of its windows.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 and least = 1")
+    mixed = stored(mixed.select("anchor"), "mixed_anchors")
     listed = (
         kinds.join(mixed, "anchor", "left_semi")
         .groupBy("at.doc_id", "at.text_hash")
         .agg(F.collect_list(F.struct("at.first", "at.last", "anchor")).alias("listed"))
     )
     partly = stored(window_rows(same_document(docs.dropDuplicates(key), listed, "inner"), window), "compared_windows")
-    twice = partly.groupBy("anchor", "passage").count().filter("count > 1")
+    twice = stored(partly.groupBy("anchor", "passage").count().filter("count > 1"), "repeated_windows")
     partly = partly.join(twice, ["anchor", "passage"], "left_semi").select(*key, F.col("start").alias("first"), F.col("start").alias("last"))
 
     repeats = whole.union(partly).groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
