@@ -94,14 +94,13 @@ def pack_sequences(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS, task_pi
     pieces = sizes.select("doc_id", F.explode(starts).alias("start"), F.col("n_tokens").alias("total"))
     pieces = stored(pieces.select("doc_id", "start", F.least(F.col("total") - F.col("start"), F.lit(longest)).alias("n_tokens")), "pieces")
     tasks = pieces.count() // task_pieces + 1
-    piece = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
     kind = sizes.schema["doc_id"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(list(batches))
-        if not found.num_rows:
+        received = [batch for batch in batches if batch.num_rows]
+        if not received:
             return
-        found = found.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        found = pa.Table.from_batches(received).sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         placed, chosen = best_fit(found["n_tokens"].to_pylist(), lengths)
         order = np.argsort(placed, kind="stable")
         rows = found.take(pa.array(order)).combine_chunks()
