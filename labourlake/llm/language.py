@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labourlake.llm.common import in_parts
+
 # Rows sampled per language, on average, and bytes of a dictionary. These bound what the driver reads.
 SAMPLE_ROWS = 400
 DICTIONARY_BYTES = 112 << 10
@@ -91,7 +93,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], id_col:
     known = tuple(sorted(dictionaries.items()))
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [identify(text, known) for text in batch.column("text").to_pylist()]
             columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "lang_pred", "score", "rejected"])

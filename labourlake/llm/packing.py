@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.llm.common import stored
+from labourlake.llm.common import in_parts, stored
 from labourlake.llm.tokens import encoding, read_vocabulary
 
 # Permitted sequence lengths in tokens, and what a sequence costs besides its length.
@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     vocabulary = read_vocabulary(vocabulary_path)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sizes = [len(encoding(vocabulary).encode_ordinary(text or "")) + 1 for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.llm.common import stored
+from labourlake.llm.common import in_parts, stored
 
 # Words of a window: the shortest repeat that is removed.
 WINDOW = 35
@@ -93,7 +93,7 @@ def seeds(docs: DataFrame, window: int, gram: int) -> DataFrame:
     """``doc_id, text_hash, first, last, anchor, stretch`` of all stretches of all texts."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = [stretches((text or "").encode().split(), window, gram) for text in batch.column("text").to_pylist()]
             if rows:
                 yield per_document(batch, rows, ["first", "last", "anchor", "stretch"])
@@ -106,7 +106,7 @@ def window_rows(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id, text_hash, start, anchor, passage``: every window of the listed stretches, by its hash."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for text, listed in zip(batch.column("text").to_pylist(), batch.column("listed").to_pylist()):
                 hashes = Hashes(text.encode().split())
@@ -170,7 +170,7 @@ def remove_repeats(
     repeats = whole.union(partly).groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts, places = batch.column("text").to_pylist(), batch.column("repeats").to_pylist()
             n_words, n_removed, kept = zip(*[without(t, r, window) for t, r in zip(texts, places)]) if texts else ((), (), ())
             columns = [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labourlake.llm.common import in_parts
 from labourlake.llm.tokens import encoding, read_vocabulary
 
 # Kinds of secrets, in the order in which spans of one start are listed.
@@ -69,7 +70,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             spans = [
                 [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_spans(text, vocabulary)]
                 for text in batch.column("text").to_pylist()

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.llm.common import stored
+from labourlake.llm.common import in_parts, stored
 from labourlake.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -64,7 +64,7 @@ def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words
     """``doc_id, fingerprint`` of each row; the fingerprint as a signed 64-bit number."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             values = [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()]
             column = pa.array(np.array(values, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], ["doc_id", "fingerprint"])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labourlake.llm.common import stored
+from labourlake.llm.common import in_parts, stored
 
 MARK = "WARC/1."
 VERSION = "1"
@@ -117,7 +117,7 @@ def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per chunk: how many bytes of its split stand before it, and what its header says if it has one."""
     names = [part.split()[0] for part in CANDIDATE.split(", ")]
     split, after = None, 0
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
         for file, block, chunk in zip(*(column.to_pylist() for column in batch.columns)):
             if (file, block) != split:
@@ -201,7 +201,7 @@ def read_payloads(spark: SparkSession, path: str, records: DataFrame) -> DataFra
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, after = None, 0
-        for batch in batches:
+        for batch in in_parts(batches):
             places = []
             for file, block, chunk in zip(*(column.to_pylist() for column in batch.columns)):
                 if (file, block) != split:
@@ -212,7 +212,7 @@ def read_payloads(spark: SparkSession, path: str, records: DataFrame) -> DataFra
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "after", "size"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = zip(*(batch.column(name).to_pylist() for name in ("parts", "body", "length")))
             payloads = [MARK.encode().join(p["chunk"] for p in parts)[body : body + length] for parts, body, length in rows]
             yield pa.RecordBatch.from_arrays([batch.column("file"), batch.column("at"), pa.array(payloads, pa.binary())], ["file", "at", "payload"])
