@@ -20,6 +20,11 @@ def strict_date(text: Column | str) -> Column:
     return F.when(c.rlike(STRICT_DATE_PATTERN), F.try_to_date(c, "dd/MM/yyyy"))
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Seconds between two times without zone, whatever the session's time zone."""
+    return (later - earlier).cast("interval second").cast("decimal(18,6)").cast("double")
+
+
 def sha256_hex(c: Column) -> Column:
     """Lower-case hex SHA-256 of a binary column (strings hashed as UTF-8)."""
     return F.sha2(c, 256)

@@ -77,8 +77,8 @@ def shard_stop_pages(spark: SparkSession, root: str) -> DataFrame:
     return crawl.shard_stop_pages(extract.with_stops(flow.parsed, flow.n_shards))
 
 
-def _all_pages_flow(spark: SparkSession, root: str) -> Flow:
-    return Flow(spark, root, pages=captured_pages(spark, root))
+def _all_pages_flow(spark: SparkSession, root: str, whole_runs: bool = False) -> Flow:
+    return Flow(spark, root, pages=captured_pages(spark, root, whole_runs))
 
 
 def resume_points(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +120,7 @@ def late_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """One line per crawl run."""
-    flow = _all_pages_flow(spark, root)
+    flow = _all_pages_flow(spark, root, whole_runs=True)
     return crawl.run_summary(read_table(spark, root, "runs"), extract.with_stops(flow.parsed, flow.n_shards), flow.observations)
 
 

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourlake.functions.columns import join_small
+from labourlake.functions.columns import join_small, seconds_between
 from labourlake.schemas import PAGE_KEY, SHARD_KEY
 
 DEFAULT_BASE_URL = "https://www3.mte.gov.br/sistemas/mediador/ConsultarInstColetivo"
@@ -63,7 +63,7 @@ def request_pacing(fetch_log: DataFrame, min_gap_s: float = 1.0) -> DataFrame:
     firsts = fetch_log.filter(F.col("attempt") == 1).select(*PAGE_KEY, "requested_at").dropDuplicates(PAGE_KEY)
     w = Window.partitionBy(*SHARD_KEY).orderBy("pagina")
     prev = F.lag("requested_at").over(w)
-    gap = (F.unix_micros(F.col("requested_at").cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))) / 1e6
+    gap = seconds_between(prev, F.col("requested_at"))
     with_gap = firsts.withColumn("gap_s", gap)
     return with_gap.withColumn("too_close", F.coalesce(F.col("gap_s") < min_gap_s, F.lit(False)))
 
@@ -253,7 +253,7 @@ def late_pages(pages: DataFrame) -> DataFrame:
     )
     later_min = F.min("fetched_at").over(w)
     staged = pages.select(*PAGE_KEY, "fetched_at").withColumn("_higher_min", later_min)
-    lag = (F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(F.col("_higher_min").cast("timestamp"))) / 1e6
+    lag = seconds_between(F.col("_higher_min"), F.col("fetched_at"))
     return staged.filter(F.col("_higher_min") < F.col("fetched_at")).select(*PAGE_KEY, "fetched_at", lag.alias("lag_s"))
 
 

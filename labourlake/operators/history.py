@@ -126,10 +126,10 @@ PDF_MAGIC_HEX = "255044462D"  # the bytes '%PDF-'
 def suspect_documents(store: DataFrame) -> DataFrame:
     """Stored documents that are not PDFs, flagging those that look like HTML."""
     head = F.substring("content", 1, 5)
-    text_head = F.decode(F.substring("content", 1, 4096), "ISO-8859-1")
+    text = F.decode("content", "ISO-8859-1")
     return store.filter(F.hex(head) != PDF_MAGIC_HEX).select(
         "pdf_sha256",
         "n_bytes",
-        text_head.rlike(r"^[ \t\n\r\f\x0B]*<").alias("looks_html"),
+        text.rlike(r"^[ \t\n\r\f\x0B]*<").alias("looks_html"),
         "n_refs",
     )

@@ -47,17 +47,24 @@ ORDINALS = {
     "UNICA": 1,
 }
 
-# The number of a clause: digits with an optional ordinal mark, or one or two
-# ordinal words.
-_CLAUSE_NUMBER = r"(?:[0-9]+\s*[ºªoa°]?|[A-ZÀ-Ýa-zà-ý]+(?:\s+[A-ZÀ-Ýa-zà-ý]+)?)"
+# An ordinal word, with or without accents.
+_VOWELS = {"A": "[AÁÂ]", "E": "[EÉÊ]", "I": "[IÍ]", "O": "[OÓÔ]", "U": "[UÚ]"}
+_ORDINAL = "(?:" + "|".join("".join(_VOWELS.get(c, c) for c in word) for word in ORDINALS) + ")"
+# The number of a clause: digits with an optional ordinal mark, ordinal words,
+# or one or two other words.
+_CLAUSE_NUMBER = (
+    r"(?:[0-9]+\s*[ºªoa°]?|" + _ORDINAL + r"(?:\s+" + _ORDINAL + r")*|[A-ZÀ-Ýa-zà-ý]+(?:\s+[A-ZÀ-Ýa-zà-ý]+)?)"
+)
 # Start of a clause heading: at the start of the text, of a line or of a
 # sentence, the word CLÁUSULA (any case, accent optional), its number and a
 # dash, colon or full stop. A reference inside a sentence ("conforme a
 # cláusula terceira, ...") does not start a clause.
 CLAUSE_START = (
-    r"(?iu)(?:(?<![\s\S])|(?<=\n)|(?<=[.;:!?]\s{1,5}))"
+    r"(?iu)(\A|\n\s*|[.;:!?]\s+)"
     r"(?=CL[AÁ]USULA\s+" + _CLAUSE_NUMBER + r"\s*[-–—.:])"
 )
+# Marks the cut before a heading; texts are cleared of it first.
+_CUT = "\x1e"
 # A clause: heading word, its number, the separator, the title up to a colon,
 # new line or full stop, and the body.
 CLAUSE_SHAPE = (
@@ -65,19 +72,19 @@ CLAUSE_SHAPE = (
     r"\s*[-–—.:]\s*([^:\n]*?)\s*(?::|\n|\.(?:\s|$))\s*(.*?)\s*$"
 )
 
-# A wage floor: PISO (SALARIAL), an optional "for/of <occupation>", a colon or
-# dash, an amount in reais and an optional period.
+# A wage floor: PISO (SALARIAL), then "de" or an optional "for/of <occupation>"
+# and a colon or dash, an amount in reais and an optional period.
 _AMOUNT = r"[0-9]{1,3}(?:\.[0-9]{3})+(?:,[0-9]{1,2})?|[0-9]+(?:,[0-9]{1,2})?"
 _PERIOD = (
     r"mensa(?:l|is)|por\s+m[eê]s|ao\s+m[eê]s|por\s+hora|hor[aá]ri[oa]s?|"
     r"por\s+dia|di[aá]ri[oa]s?|semana(?:l|is)|por\s+semana"
 )
 WAGE_FLOOR = (
-    r"(?iu)PISO(?:\s+SALARIAL)?(?:\s+(?:DE|DO|DA|DOS|DAS|PARA(?:\s+[OA]S?)?)\s+([^:;]{1,120}?))?"
-    r"\s*[:\-–]\s*R\$\s*(" + _AMOUNT + r")(?:\s+(" + _PERIOD + r"))?"
+    r"(?iu)PISO(?:\s+SALARIAL)?(?:\s+(?:(?:É|SERÁ)\s+)?DE(?=\s*R\$)"
+    r"|(?:\s+(?:DE|DO|DA|DOS|DAS|PARA(?:\s+[OA]S?)?)\s+([^:;]+?))?\s*[:\-–])\s*R\$\s*(" + _AMOUNT + r")(?:\s+(" + _PERIOD + r"))?"
 )
 # A raise: REAJUSTE, up to a colon, and a percentage with a decimal comma.
-RAISE = r"(?iu)REAJUSTE[^:\n]{0,80}:\s*([0-9]{1,3}(?:,[0-9]{1,2})?)\s*%"
+RAISE = r"(?iu)REAJUSTE[^:\n]*:\s*([0-9]{1,3}(?:,[0-9]{1,2})?)\s*%"
 
 # The category a union stands for: "Sindicato dos <category> de <Place>".
 # The place is one or more capitalised words; when another party follows
@@ -124,8 +131,9 @@ def document_clauses(texts: DataFrame) -> DataFrame:
     before the first heading is not a clause; a heading whose number is not
     an ordinal keeps the ordinal as written and a null number.
     """
+    marked = F.regexp_replace(F.translate("text", _CUT, " "), CLAUSE_START, "$1" + _CUT)
     pieces = texts.filter(F.col("text").isNotNull()).select(
-        "pdf_sha256", F.posexplode(F.split("text", CLAUSE_START)).alias("_pos", "_piece")
+        "pdf_sha256", F.posexplode(F.split(marked, _CUT)).alias("_pos", "_piece")
     )
     heads = pieces.filter(F.col("_piece").rlike(r"(?iu)^CL[AÁ]USULA\s+" + _CLAUSE_NUMBER + r"\s*[-–—.:]"))
     shaped = heads.select(

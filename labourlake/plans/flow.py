@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from labourlake.operators import archive, documents, extract
+from labourlake.schemas import PAGE_KEY
 from labourlake.sources.tables import listing_pages, read_table
 
 
@@ -128,9 +129,10 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df
 
 
-def captured_pages(spark: SparkSession, root: str) -> DataFrame:
+def captured_pages(spark: SparkSession, root: str, whole_runs: bool = False) -> DataFrame:
     """All captured pages with their ``source``: listing pages, plus pages
-    resolved from request attempts for runs that have no listing pages."""
+    resolved from request attempts that are not among them; with ``whole_runs``
+    only those of runs without any listing page."""
     from pyspark.sql import functions as F
 
     from labourlake.operators.crawl import resolve_attempts
@@ -139,5 +141,5 @@ def captured_pages(spark: SparkSession, root: str) -> DataFrame:
     resolved = resolve_attempts(read_table(spark, root, "fetch_log")).select(
         "run_id", "uf", "tipo_codigo", "pagina", "fetched_at", "html", F.lit("fetch_log").alias("source")
     )
-    listed_runs = listing.select("run_id").distinct()
-    return listing.unionByName(resolved.join(listed_runs, "run_id", "left_anti"))
+    listed = listing.select(*(["run_id"] if whole_runs else PAGE_KEY)).distinct()
+    return listing.unionByName(resolved.join(listed, listed.columns, "left_anti"))

@@ -75,9 +75,10 @@ def metadata_json(instruments: DataFrame) -> DataFrame:
     is UTF-8 (accents unescaped) and ``coletado_em`` is ISO 8601 with
     microseconds only when they are not zero.
     """
-    ts = F.col("coletado_em")
-    frac = F.date_format(ts, "SSSSSS")
-    iso = F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(""))
+    # As text, a time without zone is the same in every session; its fraction lacks final zeros.
+    ts = F.col("coletado_em").cast("timestamp_ntz").cast("string")
+    frac = F.rpad(F.substring(ts, 20, 7), 7, "0")
+    iso = F.concat(F.translate(F.substring(ts, 1, 19), " ", "T"), F.when(F.length(ts) > 19, frac).otherwise(""))
     fields = [iso.alias(f) if f == "coletado_em" else F.col(f) for f in RECORD_FIELDS]
     return instruments.select(
         *ARCHIVE_KEY, F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json")

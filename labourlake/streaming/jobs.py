@@ -19,12 +19,11 @@ from labourlake.streaming import state
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema: str, max_files: int = 1) -> DataFrame:
-    """A captured table read as a stream of its parquet files."""
+    """A captured table, one parquet file or a folder of them, read as a stream of files."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(folder)
+        .parquet(f"{folder}/{name}*.parquet")
     )
 
 
@@ -132,6 +131,17 @@ def _group_flow(spark: SparkSession, root: str, stored_pages: DataFrame, touched
     return Flow(spark, root, pages=pages, types=types)
 
 
+def _same_label(stored_pages: DataFrame, touched: DataFrame, types: DataFrame) -> DataFrame:
+    """All stored (uf, type code) groups that share a partition with a touched one: unknown codes have one label."""
+    label = F.coalesce("tipo", F.lit(extract.UNKNOWN_TYPE)).alias("tipo")
+
+    def labelled(groups: DataFrame) -> DataFrame:
+        return groups.join(F.broadcast(types), "tipo_codigo", "left").select("uf", "tipo_codigo", label)
+
+    groups = labelled(stored_pages.select("uf", "tipo_codigo").distinct())
+    return groups.join(labelled(touched).select("uf", "tipo").distinct(), ["uf", "tipo"], "left_semi").select("uf", "tipo_codigo")
+
+
 def _page_stream_job(spark: SparkSession, root: str, out: str, compute, result_schema, group=("uf", "tipo_codigo")):
     """Store arriving pages; per batch recompute the touched (uf, type) groups
     over all their runs with ``compute(flow)`` and publish the result."""
@@ -175,14 +185,14 @@ def stream_document_status(spark: SparkSession, root: str, out: str) -> DataFram
 
 def stream_first_sightings(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Each archive key's first observation, final over the whole stream."""
+    from labourlake.operators.archive import archive_keys, seen_order
+
     schema = _schema(
         "uf string, tipo_codigo string, ano string, tipo string, safe_id string, run_id bigint, pagina int, "
         "row_idx int, id_mediador string, coletado_em timestamp_ntz"
     )
 
     def compute(flow: Flow) -> DataFrame:
-        from labourlake.operators.archive import archive_keys, seen_order
-
         keyed = archive_keys(flow.records)
         first = keyed.groupBy("uf", "ano", "tipo", "safe_id").agg(
             F.min_by(F.struct("tipo_codigo", "run_id", "pagina", "row_idx", "id_mediador", "coletado_em"), seen_order()).alias("f")
@@ -190,7 +200,9 @@ def stream_first_sightings(spark: SparkSession, root: str, out: str) -> DataFram
         return first.select("uf", "f.tipo_codigo", "ano", "tipo", "safe_id", "f.run_id", "f.pagina", "f.row_idx", "f.id_mediador", "f.coletado_em")
 
     rows = _page_stream_job(spark, root, out, compute, schema)
-    return rows.drop("tipo_codigo")
+    # Unknown type codes share a label, so a key can have a first sighting under each.
+    first = F.min_by(F.struct("run_id", "pagina", "row_idx", "id_mediador", "coletado_em"), seen_order())
+    return rows.groupBy("uf", "ano", "tipo", "safe_id").agg(first.alias("f")).select("uf", "ano", "tipo", "safe_id", "f.*")
 
 
 def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:
@@ -211,7 +223,7 @@ def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str)
     def sink(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("uf", "tipo_codigo").distinct()
         stored = _store_batch(spark, batch, f"{out}/store", LISTING_PAGES, PAGE_KEY)
-        flow = _group_flow(spark, root, stored, touched, types)
+        flow = _group_flow(spark, root, stored, _same_label(stored, touched, types), types)
         fresh = flow.instruments.persist()
         labels = touched.join(F.broadcast(types), "tipo_codigo", "left").select(
             "uf", F.coalesce("tipo", F.lit(extract.UNKNOWN_TYPE)).alias("tipo")
