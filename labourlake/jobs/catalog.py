@@ -92,3 +92,8 @@ def party_roles(spark: SparkSession, root: str) -> DataFrame:
     """Each party of each current instrument as a workers' union, an
     employers' union or an employer, with its company tax id if named."""
     return parties.party_roles(Flow(spark, root).instruments)
+
+
+def bargaining_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a union or employer had no instrument in force between two that were."""
+    return parties.bargaining_gaps(Flow(spark, root).instruments)
