@@ -50,24 +50,26 @@ def page_snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
     """Listing pages that yielded records, stored once per content hash."""
     flow = Flow(spark, root)
     path = fresh_output(spark, "page_snapshots")
-    snaps = writers.page_snapshots(listing_pages(spark, root, distinct=False), flow.records)
-    writers.append_new_hashes(spark, snaps, path, "page_sha256", writers.PAGE_SNAPSHOTS)
-    return spark.read.schema(writers.PAGE_SNAPSHOTS).parquet(path)
+    bodies = writers.page_bodies(listing_pages(spark, root, distinct=False), flow.records)
+    writers.append_new_hashes(spark, bodies, path, writers.PAGE_BODIES)
+    return spark.read.schema(writers.PAGE_BODIES).parquet(path).join(writers.page_references(flow.records), "page_sha256")
 
 
 def document_sink(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-empty downloaded documents, stored once per checksum."""
     flow = Flow(spark, root)
     path = fresh_output(spark, "document_store")
-    writers.append_new_hashes(spark, writers.document_store(flow.observations, flow.blobs), path, "pdf_sha256", writers.DOCUMENT_STORE)
-    return spark.read.schema(writers.DOCUMENT_STORE).parquet(path)
+    writers.append_new_hashes(spark, writers.document_bodies(flow.observations, flow.blobs), path, writers.DOCUMENT_BODIES)
+    stored = spark.read.schema(writers.DOCUMENT_BODIES).parquet(path)
+    return stored.join(writers.document_references(flow.observations), "pdf_sha256")
 
 
 def observations_log(spark: SparkSession, root: str) -> DataFrame:
     """Every record observation appended to a log once, read back."""
     flow = Flow(spark, root)
     path = fresh_output(spark, "observations")
-    plan.append_to_log(spark, flow.observations, path)
+    run_ids = [row[0] for row in flow.pages.select("run_id").distinct().collect()]
+    plan.append_to_log(spark, flow.observations, path, run_ids)
     schema = flow.observations.select(*plan.observation_store_columns(flow.observations)).schema
     return spark.read.schema(schema).parquet(path).select(*OBSERVATION_LOG_COLUMNS)
 
@@ -112,7 +114,7 @@ def checksum_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def migrate_legacy_archive(spark: SparkSession, root: str) -> DataFrame:
     """The older archive merged with all later runs."""
-    folders, quarantine = legacy.archive_scan(read_table(spark, root, "legacy_archive"))
+    folders, quarantine = legacy.archive_scan(read_table(spark, root, "legacy_archive"), bodies=False)
     quarantine.write.mode("overwrite").parquet(fresh_output(spark, "migration_quarantine"))
     return plan.migrate_legacy_archive(folders, Flow(spark, root).observations)
 

@@ -45,16 +45,16 @@ def shared_documents(spark: SparkSession, root: str) -> DataFrame:
     return history.shared_documents(Flow(spark, root).instruments)
 
 
-def _store(flow: Flow) -> DataFrame:
-    return writers.document_store(flow.observations, flow.blobs)
+def _forms(flow: Flow) -> DataFrame:
+    return writers.document_forms(flow.observations, flow.blobs)
 
 
 def orphan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents no current instrument points to."""
     flow = Flow(spark, root)
-    return history.orphan_documents(_store(flow), flow.instruments)
+    return history.orphan_documents(_forms(flow), flow.instruments)
 
 
 def suspect_documents(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents that are not PDFs."""
-    return history.suspect_documents(_store(Flow(spark, root)))
+    return history.suspect_documents(_forms(Flow(spark, root)))

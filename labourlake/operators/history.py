@@ -114,22 +114,12 @@ def shared_documents(instruments: DataFrame) -> DataFrame:
     )
 
 
-def orphan_documents(store: DataFrame, instruments: DataFrame) -> DataFrame:
+def orphan_documents(forms: DataFrame, instruments: DataFrame) -> DataFrame:
     """Stored documents no current instrument points to."""
     held = instruments.select("pdf_sha256").filter(F.col("pdf_sha256").isNotNull())
-    return store.join(held, "pdf_sha256", "left_anti").select("pdf_sha256", "n_bytes", "n_refs")
+    return forms.join(held, "pdf_sha256", "left_anti").select("pdf_sha256", "n_bytes", "n_refs")
 
 
-PDF_MAGIC_HEX = "255044462D"  # the bytes '%PDF-'
-
-
-def suspect_documents(store: DataFrame) -> DataFrame:
+def suspect_documents(forms: DataFrame) -> DataFrame:
     """Stored documents that are not PDFs, flagging those that look like HTML."""
-    head = F.substring("content", 1, 5)
-    text = F.decode("content", "ISO-8859-1")
-    return store.filter(F.hex(head) != PDF_MAGIC_HEX).select(
-        "pdf_sha256",
-        "n_bytes",
-        text.rlike(r"^[ \t\n\r\f\x0B]*<").alias("looks_html"),
-        "n_refs",
-    )
+    return forms.filter(~F.col("is_pdf")).select("pdf_sha256", "n_bytes", "looks_html", "n_refs")

@@ -19,8 +19,10 @@ from labourlake.schemas import ARCHIVE_KEY, INSTRUMENTS, RECORD_FIELDS
 
 PARTITIONS = ["uf", "ano", "tipo"]
 
-PAGE_SNAPSHOTS = "page_sha256 string, html string, n_records bigint"
-DOCUMENT_STORE = "pdf_sha256 string, n_bytes bigint, content binary, n_refs bigint"
+PAGE_BODIES = "page_sha256 string, html string"
+DOCUMENT_BODIES = "pdf_sha256 string, n_bytes bigint, content binary"
+PDF_MAGIC_HEX = "255044462D"  # the bytes '%PDF-'
+
 DOCUMENT_TEXTS = "pdf_sha256 string, n_bytes bigint, kind string, text string, n_streams int, n_blocks int"
 
 
@@ -90,51 +92,74 @@ def write_metadata_json(meta: DataFrame, path: str) -> None:
     meta.select("json").hint("rebalance").write.mode("overwrite").text(path)
 
 
-def page_snapshots(pages: DataFrame, records: DataFrame) -> DataFrame:
+def page_references(records: DataFrame) -> DataFrame:
+    """``page_sha256, n_records``: how many records each listing page yielded."""
+    return records.groupBy("page_sha256").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def document_references(obs: DataFrame) -> DataFrame:
+    """``pdf_sha256, n_refs``: how many observations stored each document."""
+    return obs.filter(F.col("doc_status") == "ok").groupBy("pdf_sha256").agg(F.count(F.lit(1)).alias("n_refs"))
+
+
+def page_bodies(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Each distinct listing page that yielded records, once per content hash.
 
     ``pages`` are captured rows with ``html``; ``records`` carry
-    ``page_sha256``. The record count per hash is aggregated before the join,
-    and the html is de-duplicated by hash map-side before it is shuffled.
+    ``page_sha256``. The html is de-duplicated by hash map-side before it is
+    shuffled.
     """
-    counts = records.groupBy("page_sha256").agg(F.count(F.lit(1)).alias("n_records"))
     bodies = (
         pages.filter(F.col("html").isNotNull())
         .select(sha256_hex(F.encode("html", "UTF-8")).alias("page_sha256"), "html")
         .groupBy("page_sha256")
         .agg(F.any_value("html").alias("html"))
     )
-    return bodies.join(counts, "page_sha256").select("page_sha256", "html", "n_records")
+    return bodies.join(page_references(records), "page_sha256", "left_semi")
 
 
-def document_store(obs: DataFrame, blobs: DataFrame) -> DataFrame:
+def stored_responses(blobs: DataFrame) -> DataFrame:
+    """Successful, non-empty responses with their hash and size, taken where they are read."""
+    ok = F.col("status").isNotNull() & (F.col("status") < 400) & (F.length("content") > 0)
+    return blobs.filter(ok).select(
+        sha256_hex(F.col("content")).alias("pdf_sha256"), F.length("content").cast("bigint").alias("n_bytes"), "content"
+    )
+
+
+def document_bodies(obs: DataFrame, blobs: DataFrame) -> DataFrame:
     """Each distinct successfully downloaded, non-empty document, once per hash.
 
     Bodies are hashed at the scan and reduced to one per hash map-side, so a
     placeholder body repeated across many responses moves once per task.
     """
-    refs = obs.filter(F.col("doc_status") == "ok").groupBy("pdf_sha256").agg(F.count(F.lit(1)).alias("n_refs"))
-    ok = F.col("status").isNotNull() & (F.col("status") < 400) & (F.length("content") > 0)
-    bodies = (
-        blobs.filter(ok)
-        .select(sha256_hex(F.col("content")).alias("pdf_sha256"), "content")
-        .groupBy("pdf_sha256")
-        .agg(F.any_value("content").alias("content"))
-    )
-    return bodies.join(refs, "pdf_sha256").select(
-        "pdf_sha256", F.length("content").cast("bigint").alias("n_bytes"), "content", "n_refs"
+    bodies = stored_responses(blobs).groupBy("pdf_sha256", "n_bytes").agg(F.any_value("content").alias("content"))
+    return bodies.join(document_references(obs), "pdf_sha256", "left_semi")
+
+
+def document_store(obs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """:func:`document_bodies` with the number of references to each."""
+    return document_bodies(obs, blobs).join(document_references(obs), "pdf_sha256")
+
+
+def document_forms(obs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """What each stored document is, without its bytes: ``pdf_sha256, n_bytes,
+    is_pdf, looks_html, n_refs``. Only these few values leave the scan."""
+    is_pdf = F.hex(F.substring("content", 1, 5)) == PDF_MAGIC_HEX
+    looks_html = F.decode("content", "ISO-8859-1").rlike(r"^[ \t\n\r\f\x0B]*<")
+    forms = stored_responses(blobs).select(
+        "pdf_sha256", "n_bytes", is_pdf.alias("is_pdf"), F.when(~is_pdf, looks_html).alias("looks_html")
     )
+    return forms.distinct().join(document_references(obs), "pdf_sha256")
 
 
-def append_new_hashes(spark: SparkSession, rows: DataFrame, path: str, key: str, schema: str) -> None:
-    """Append only rows whose hash ``key`` the store at ``path`` does not hold yet."""
+def append_new_hashes(spark: SparkSession, rows: DataFrame, path: str, schema: str) -> None:
+    """Append only rows whose hash, the first column, the store at ``path`` does not hold yet."""
+    key = rows.columns[0]
     stored = _read_or_none(spark, path, schema) if _exists(spark, path) else None
     fresh = rows if stored is None else rows.join(stored.select(key), key, "left_anti")
     fresh.write.mode("append").parquet(path)
 
 
-
-
 def append_new_texts(spark: SparkSession, store_rows: DataFrame, path: str) -> None:
     """Append the text of documents the text table at ``path`` does not hold.
 
