@@ -66,6 +66,20 @@ def normalised(text):
     return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
 
 
+def distinct_wordings(clauses: DataFrame) -> DataFrame:
+    """One clause for each wording, with ``n_clauses`` that share it.
+
+    Case, accents, digits and signs don't count, so a template clause that
+    only differs in its amounts is listed once.
+    """
+    place = F.struct("pdf_sha256", "clause_idx")
+    return (
+        clauses.groupBy(F.xxhash64(normalised(F.concat_ws(" ", "title", "body"))).alias("wording"))
+        .agg(F.min_by(F.struct(*clauses.columns), place).alias("clause"), F.count(F.lit(1)).alias("n_clauses"))
+        .select("clause.*", "n_clauses")
+    )
+
+
 def expand_question(question: str) -> str:
     """The question followed by the related terms of each of its words."""
     folded = question.lower().translate(str.maketrans(ACCENTED.lower(), PLAIN.lower()))

@@ -9,7 +9,7 @@ body) is joined by broadcast so its instruments do not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlake.functions.columns import join_hot_split
@@ -49,11 +49,11 @@ ORDINALS = {
 
 # An ordinal word, with or without accents.
 _VOWELS = {"A": "[AÁÂ]", "E": "[EÉÊ]", "I": "[IÍ]", "O": "[OÓÔ]", "U": "[UÚ]"}
-_ORDINAL = "(?:" + "|".join("".join(_VOWELS.get(c, c) for c in word) for word in ORDINALS) + ")"
+ORDINAL_WORD = "(?:" + "|".join("".join(_VOWELS.get(c, c) for c in word) for word in ORDINALS) + ")"
 # The number of a clause: digits with an optional ordinal mark, ordinal words,
 # or one or two other words.
 _CLAUSE_NUMBER = (
-    r"(?:[0-9]+\s*[ºªoa°]?|" + _ORDINAL + r"(?:\s+" + _ORDINAL + r")*|[A-ZÀ-Ýa-zà-ý]+(?:\s+[A-ZÀ-Ýa-zà-ý]+)?)"
+    r"(?:[0-9]+\s*[ºªoa°]?|" + ORDINAL_WORD + r"(?:\s+" + ORDINAL_WORD + r")*|[A-ZÀ-Ýa-zà-ý]+(?:\s+[A-ZÀ-Ýa-zà-ý]+)?)"
 )
 # Start of a clause heading: at the start of the text, of a line or of a
 # sentence, the word CLÁUSULA (any case, accent optional), its number and a
@@ -72,17 +72,28 @@ CLAUSE_SHAPE = (
     r"\s*[-–—.:]\s*([^:\n]*?)\s*(?::|\n|\.(?:\s|$))\s*(.*?)\s*$"
 )
 
-# A wage floor: PISO (SALARIAL), then "de" or an optional "for/of <occupation>"
-# and a colon or dash, an amount in reais and an optional period.
 _AMOUNT = r"[0-9]{1,3}(?:\.[0-9]{3})+(?:,[0-9]{1,2})?|[0-9]+(?:,[0-9]{1,2})?"
-_PERIOD = (
-    r"mensa(?:l|is)|por\s+m[eê]s|ao\s+m[eê]s|por\s+hora|hor[aá]ri[oa]s?|"
-    r"por\s+dia|di[aá]ri[oa]s?|semana(?:l|is)|por\s+semana"
-)
+# How a period starts in lower case without accents, and its name.
+PERIODS = {
+    "month": "mensa(?:l|is)|por mes|ao mes",
+    "fortnight": "por quinzena|quinzena(?:l|is)",
+    "week": "por semana|semana(?:l|is)",
+    "day": "por dia|diari[oa]s?",
+    "hour": "por hora|horari[oa]s?",
+}
+# Wage floors are stated from the word PISO to the end of the sentence, after an optional heading, parted by semicolons.
+FLOOR_SENTENCE = r"(?iu)\bPISO\b.*?(?=\.(?:\s|$)|$)"
+FLOOR_HEADING = r"(?iu)^PISO(?:\s+SALARIAL)?\s*[:\-–]\s*"
+# One floor: "piso de <occupation> é de R$ ...", "<occupation>: R$ ..." or "R$ ... para <occupation>".
 WAGE_FLOOR = (
-    r"(?iu)PISO(?:\s+SALARIAL)?(?:\s+(?:(?:É|SERÁ)\s+)?DE(?=\s*R\$)"
-    r"|(?:\s+(?:DE|DO|DA|DOS|DAS|PARA(?:\s+[OA]S?)?)\s+([^:;]+?))?\s*[:\-–])\s*R\$\s*(" + _AMOUNT + r")(?:\s+(" + _PERIOD + r"))?"
+    r"(?iu)^\s*(?:(?:O\s+)?PISO(?:\s+SALARIAL)?\s*)?"
+    r"(?:(?:(?:É|SERÁ)\s+)?(?:DE\s+)?"
+    r"|(?:(?:DE|DO|DA|DOS|DAS|PARA(?:\s+[OA]S?)?)\s+)?([^\s,:;][^:;]*?)\s*(?:[:\-–]|\s(?:É|SERÁ)\s+DE)\s*)"
+    r"R\$\s*(" + _AMOUNT + r")(?![0-9])(?:\s+(" + "|".join(PERIODS.values()).replace("mes", "m[eê]s").replace("diari", "di[aá]ri").replace("horari", "hor[aá]ri") + r"))?"
+    r"(?:\s+PARA\s+(.+?)(?=\s+CL[AÁ]USULA\s|$))?"
 )
+# What a floor for everyone names in place of an occupation.
+EVERYONE = r"(?iu)^tod[oa]s\b"
 # A raise: REAJUSTE, up to a colon, and a percentage with a decimal comma.
 RAISE = r"(?iu)REAJUSTE[^:\n]*:\s*([0-9]{1,3}(?:,[0-9]{1,2})?)\s*%"
 
@@ -157,40 +168,51 @@ def document_clauses(texts: DataFrame) -> DataFrame:
     )
 
 
+def wage_floors(text) -> Column:
+    """The wage floors that a text states, in order: an array of ``amount`` in
+    reais, ``occupation`` and ``period``, null where none is named, and
+    ``matched_text``."""
+    sentences = F.regexp_extract_all(F.regexp_replace(text, r"\s+", " "), F.lit(FLOOR_SENTENCE), F.lit(0))
+    stated = F.flatten(F.transform(sentences, lambda s: F.split(F.regexp_replace(s, FLOOR_HEADING, ""), ";")))
+
+    def floor(item: Column) -> Column:
+        def part(i: int) -> Column:
+            return F.nullif(F.trim(F.regexp_extract(item, WAGE_FLOOR, i)), F.lit(""))
+
+        named = F.coalesce(part(1), part(4))
+        amount = F.translate(part(2), ",.", ".").try_cast("decimal(14,2)")
+        said = F.lower(fold_accents(part(3)))
+        period = F.coalesce(*[F.when(said.rlike(f"^(?:{form})"), name) for name, form in PERIODS.items()])
+        return F.struct(
+            amount.alias("amount"),
+            F.when(~named.rlike(EVERYONE), named).alias("occupation"),
+            period.alias("period"),
+            F.trim(F.regexp_extract(item, WAGE_FLOOR, 0)).alias("matched_text"),
+        )
+
+    return F.transform(F.filter(stated, lambda item: item.rlike(WAGE_FLOOR)), floor)
+
+
 def document_wage_floors(texts: DataFrame) -> DataFrame:
     """Wage floors stated in each document: amount in reais, occupation when
     the clause names one, the period it is paid for, and the category of the
     first union named in the text."""
-    found = texts.filter(F.col("text").isNotNull()).select(
-        "pdf_sha256",
-        F.coalesce(
-            F.nullif(F.regexp_extract("text", UNION_CATEGORY, 1), F.lit("")),
-            F.regexp_extract("text", UNION_CATEGORY_ALONE, 1),
-        ).alias("_category"),
-        F.posexplode(F.regexp_extract_all("text", F.lit(WAGE_FLOOR), 0)).alias("floor_idx", "_m"),
+    category = F.coalesce(
+        F.nullif(F.regexp_extract("text", UNION_CATEGORY, 1), F.lit("")),
+        F.nullif(F.regexp_extract("text", UNION_CATEGORY_ALONE, 1), F.lit("")),
     )
-    amount_text = F.regexp_extract("_m", WAGE_FLOOR, 2)
-    amount = F.replace(F.replace(F.col("_amount"), F.lit("."), F.lit("")), F.lit(","), F.lit(".")).try_cast("decimal(14,2)")
-    period_raw = F.lower(fold_accents(F.regexp_extract("_m", WAGE_FLOOR, 3)))
-    period = (
-        F.when(period_raw.rlike("^(mensa|por mes|ao mes)"), "month")
-        .when(period_raw.rlike("^(por hora|horari)"), "hour")
-        .when(period_raw.rlike("^(por dia|diari)"), "day")
-        .when(period_raw.rlike("^(semana|por semana)"), "week")
+    found = texts.filter(F.col("text").isNotNull()).select(
+        "pdf_sha256", category.alias("union_category"), F.posexplode(wage_floors(F.col("text"))).alias("floor_idx", "floor")
     )
-    occupation = F.trim(F.regexp_extract("_m", WAGE_FLOOR, 1))
-    return (
-        found.withColumn("_amount", amount_text)
-        .select(
-            "pdf_sha256",
-            F.col("floor_idx").cast("int").alias("floor_idx"),
-            amount.alias("amount"),
-            F.lit("BRL").alias("currency"),
-            F.nullif(occupation, F.lit("")).alias("occupation"),
-            period.alias("period"),
-            F.nullif(F.col("_category"), F.lit("")).alias("union_category"),
-            F.col("_m").alias("matched_text"),
-        )
+    return found.select(
+        "pdf_sha256",
+        "floor_idx",
+        "floor.amount",
+        F.lit("BRL").alias("currency"),
+        "floor.occupation",
+        "floor.period",
+        "union_category",
+        "floor.matched_text",
     )
 
 

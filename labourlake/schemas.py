@@ -23,6 +23,9 @@ FETCH_LOG = (
 )
 BLOBS = "run_id bigint, url string, status int, content binary"
 LEGACY_ARCHIVE = "path string, modification_time timestamp_ntz, length bigint, content binary"
+DEPOSITED_DOCUMENTS = (
+    "document_id bigint, uf string, ano string, tipo string, safe_id string, filed_at timestamp_ntz, content binary"
+)
 
 TABLE_SCHEMAS = {
     "states": STATES,
@@ -32,6 +35,7 @@ TABLE_SCHEMAS = {
     "fetch_log": FETCH_LOG,
     "blobs": BLOBS,
     "legacy_archive": LEGACY_ARCHIVE,
+    "deposited_documents": DEPOSITED_DOCUMENTS,
 }
 
 # Keys used throughout.

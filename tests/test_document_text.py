@@ -202,6 +202,12 @@ def test_clause_search_finds_related_terms(spark):
     assert "reajuste" in search.expand_question("Qual foi o AUMENTO?")
 
 
+def test_template_clauses_are_listed_once(spark):
+    rows = [("a", 1, "PISO SALARIAL", "R$ 1.000,00 mensais."), ("b", 1, "Piso salarial", "R$ 987,50 mensais"), ("b", 2, "FÉRIAS", "trinta dias")]
+    found = search.distinct_wordings(spark.createDataFrame(rows, "pdf_sha256 string, clause_idx int, title string, body string"))
+    assert sorted(map(tuple, found.collect())) == [(*rows[0], 2), (*rows[2], 1)]
+
+
 def test_pay_terms(spark):
     # Document texts made up for the test: a raise with a space before the
     # percent sign, an hourly floor before a monthly one, and no terms at all.

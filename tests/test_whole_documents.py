@@ -2,6 +2,7 @@
 
 import base64
 import datetime as dt
+import hashlib
 import os
 import zlib
 
@@ -10,7 +11,8 @@ import pytest
 from labourlake.functions.pdf_text import document_text
 from labourlake.jobs import documents
 from labourlake.operators import crawl, history, texts
-from labourlake.sinks.writers import metadata_json
+from labourlake.schemas import BLOBS
+from labourlake.sinks.writers import document_forms, metadata_json
 from labourlake.sources.tables import read_table
 from labourlake.streaming import jobs as streams
 
@@ -43,8 +45,10 @@ def test_documents_after_blanks_and_with_nested_dictionaries(spark):
     body = base64.a85encode(zlib.compress(page)) + b"~>"
     head = b"%PDF-1.4\n1 0 obj\n<< /Filter [/ASCII85Decode /FlateDecode] /DecodeParms << /Predictor 1 >> /Length 9 >>\nstream\n"
     assert "Piso salarial" in document_text(head + body + b"\nendstream\nendobj\n%%EOF")["text"]
-    store = spark.createDataFrame([("a", 1, 1, b" " * 5000 + b"<html>")], "pdf_sha256 string, n_bytes long, n_refs long, content binary")
-    assert history.suspect_documents(store).first()["looks_html"]
+    late = b" " * 5000 + b"<html>"
+    blobs = spark.createDataFrame([(1, "u", 200, late)], BLOBS)
+    obs = spark.createDataFrame([("ok", hashlib.sha256(late).hexdigest())], "doc_status string, pdf_sha256 string")
+    assert history.suspect_documents(document_forms(obs, blobs)).first()["looks_html"]
 
 
 @pytest.fixture
