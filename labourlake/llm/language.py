@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from labourlake.llm.common import in_parts
 
-# Rows sampled per language, on average, and bytes of a dictionary. These bound what the driver reads.
-SAMPLE_ROWS = 400
+# Passages sampled per language, on average, and bytes of a dictionary. These bound what the driver reads.
+SAMPLE_PASSAGES = 400
 DICTIONARY_BYTES = 112 << 10
 
-# Characters that one sampled text adds to a dictionary at most, so that no single text fills it.
-SAMPLE_CHARS = 2_000
+# Characters of a passage. Texts are sampled by passage, from any part of them, so that no long text fills a dictionary.
+PASSAGE_CHARS = 2_000
 
 LEVEL = 3
 
@@ -41,17 +41,18 @@ def letters(text: str | None) -> bytes:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """A dictionary for each language of ``labelled``, from a sample of about :data:`SAMPLE_ROWS` texts each.
+    """A dictionary for each language of ``labelled``, from a sample of about :data:`SAMPLE_PASSAGES` passages each.
 
     Rows without text or language are left out.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text <> ''")
-    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    cut = F.regexp_extract_all(F.col(text_col), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), F.lit(0))
+    passages = labelled.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.explode(cut).alias("text"))
+    sizes = {row["lang"]: row["count"] for row in passages.groupBy("lang").count().collect()}
     if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_ROWS / n))])
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PASSAGES / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.filter(place < share[F.col("lang")]).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).distinct()
+    sample = passages.filter(place < share[F.col("lang")]).distinct()
     texts: dict[str, list[bytes]] = {lang: [] for lang in sizes}
     for row in sample.collect():
         texts[row["lang"]].append(letters(row["text"]))
