@@ -23,8 +23,8 @@ from labourlake.llm.common import in_parts, stored
 WORD = re.compile(r"\w+")
 
 # Bounds of the training sample, on average, and of the vocabulary.
-TOXIC_ROWS = 2_500
-UNLABELLED_ROWS = 7_500
+TOXIC_ROWS = 4_000
+UNLABELLED_ROWS = 16_000
 VOCABULARY_WORDS = 20_000
 
 # A word counts if so many toxic examples have it.
