@@ -15,15 +15,18 @@ from labourlake.llm.common import stored, table
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id, null or not, is not in ``rejected``."""
-    listed = rejected.select(F.col("doc_id").alias("__rejected_id")).distinct()
-    return docs.join(listed, docs["doc_id"].eqNullSafe(F.col("__rejected_id")), "left_anti")
+    """The rows of ``docs`` whose id, null or not, and text are not together in ``rejected`` (``doc_id, text_hash``).
+
+    Ids may be null or repeat, so an id alone doesn't name a document.
+    """
+    listed = rejected.select(F.col("doc_id").alias("__rejected_id"), F.col("text_hash").alias("__rejected_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("__rejected_id")) & (F.xxhash64(docs["text"]) == F.col("__rejected_hash"))
+    return docs.join(listed, same, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text is more likely clean than toxic. All rows of an id go if one of them is toxic."""
-    scores = toxicity.score_toxicity(docs, queries.toxicity_model(spark, root, docs))
-    return without(docs, stored(scores.filter("score >= 0.5"), "toxic"))
+    """Documents whose text is more likely clean than toxic."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, root, docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,9 +35,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates; if that id repeats, one of its texts."""
     groups = simhash.near_duplicate_groups(docs)
-    return without(docs, stored(groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))), "near_copies"))
+    return without(docs, stored(groups.filter(~F.col("kept")), "near_copies"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -74,7 +74,8 @@ def find_leaks(
     an id count for the hits but not in ``item_ids``. Other columns are
     ignored; an empty ``tests`` hits nothing.
 
-    Returns ``doc_id, n_words, n_hit, item_ids``.
+    Returns ``doc_id, text_hash, n_words, n_hit, item_ids``; the text's xxHash64
+    tells rows of one id apart.
     """
     tests = stored(tests.select(F.col(item_col).alias("item_id"), word_list(F.col(item_text_col)).alias("words")), "test_words")
     passages = stored(windows(tests, window), "test_passages")
@@ -108,7 +109,7 @@ def find_leaks(
     hits = stored(hits, "leaks")
     counted = docs.select(*key, F.size("words").cast("long").alias("n_words"))
     return counted.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left").select(
-        "doc_id",
+        *key,
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast(hits.schema["item_ids"].dataType)).alias("item_ids"),

@@ -67,7 +67,7 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its SimHash over three-word shingles and its group of texts within two bits."""
-    return simhash.near_duplicate_groups(table(spark, root, "documents"))
+    return simhash.near_duplicate_groups(table(spark, root, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -61,16 +61,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``doc_id, fingerprint`` of each row; the fingerprint as a signed 64-bit number."""
+    """``doc_id, text_hash, fingerprint`` of each row; the fingerprint as a signed 64-bit number."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             values = [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()]
             column = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), column], ["doc_id", "text_hash", "fingerprint"])
 
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return docs.mapInArrow(hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, fingerprint long")
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -189,20 +189,30 @@ def near_duplicate_groups(
     smallest id that is not null. Null, empty and blank texts have fingerprint
     zero. Other columns are ignored; an empty table gives an empty result.
 
-    Returns ``doc_id, fingerprint, component_id``; the fingerprint as 16
-    hexadecimal digits.
+    One text of each group is ``kept``: of those with the smallest id, or of
+    all if no id is known, the one with the smallest hash. Rows that repeat
+    both its id and its text are kept too.
+
+    Returns ``doc_id, text_hash, fingerprint, component_id, kept``; the
+    text's xxHash64, and the fingerprint as 16 hexadecimal digits.
     """
     hashed = stored(with_fingerprints(docs, id_col, text_col, shingle_words), "simhashes")
-    distinct = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct_simhashes")
+    # Known ids come before null, the smallest first.
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
+    distinct = stored(hashed.groupBy("fingerprint").agg(F.min(place).alias("least")), "distinct_simhashes")
     roots = connected_components(near_links(distinct.select("fingerprint"), distance))
     placed = stored(
         distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")
+            "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
         ),
         "simhash_groups",
     )
-    least = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    groups = placed.join(least, "root").select("fingerprint", "component_id")
+    least = placed.groupBy("root").agg(F.min("least").alias("first"))
+    groups = placed.join(least, "root").select("fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("kept_hash"))
     return hashed.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id",
+        "text_hash",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+        (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_hash"))).alias("kept"),
     )

@@ -156,3 +156,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(scored, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose whole text scores below ``least``.
+
+    Each row is judged where it is read, so neither ids nor a join are needed.
+    """
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            yield batch.filter(pa.array([model.score(text) < least for text in batch.column(text_col).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
