@@ -1,7 +1,8 @@
 """WARC archives: writing pages as records and reading records back from any split of a file.
 
-A file is read in splits, and every place where the record mark stands is a
-candidate record. Its header says where its successor must start. Following
+A file is read in splits, and every line that starts with the record mark is a
+candidate record. A header has no such line besides its first, so none is torn,
+whatever its fields hold. Its header says where its successor must start. Following
 these pointers from the start of the file keeps the real records; a mark inside
 a payload is never pointed at. Candidates that follow each other form runs, so
 pointer jumping only has to cross the few gaps between runs.
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from labourlake.llm.common import in_parts, stored
 
 MARK = "WARC/1."
+# Where files are cut. No two ends of it are equal, so the reader finds it at any place of its buffer.
+CUT = f"\n{MARK}"
 VERSION = "1"
 BLANK = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -89,6 +92,8 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
 def parsed(chunk: bytes) -> dict | None:
     """The header fields of a chunk that follows a mark, and where its payload starts; None if it is no record."""
     end = chunk.find(b"\r\n\r\n")
+    if end < 0 and chunk.endswith(b"\r\n\r"):  # the payload starts with a mark, and the cut took the line end before it
+        end = len(chunk) - 3
     if end < 0 or chunk[1:3] != b"\r\n":
         return None
     lines = [line.partition(b":") for line in chunk[3:end].split(b"\r\n")]
@@ -98,8 +103,11 @@ def parsed(chunk: bytes) -> dict | None:
 
 
 def chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The files in ``path``, cut at each mark: ``file, block, i`` in order, with the bytes after the mark."""
-    cut = spark.read.option("lineSep", MARK).text(path)
+    """The files in ``path``, cut at each line that starts with the mark: ``file, block, chunk`` in order.
+
+    A chunk has the bytes after the mark, but a file's first chunk has the mark too.
+    """
+    cut = spark.read.option("lineSep", CUT).text(path)
     return cut.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -122,7 +130,9 @@ def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, block, chunk in zip(*(column.to_pylist() for column in batch.columns)):
             if (file, block) != split:
                 split, after = (file, block), 0
-            size = len(chunk) + len(MARK)
+            size = len(chunk) + len(CUT)
+            if block == after == 0:
+                chunk = chunk[len(MARK) :] if chunk.startswith(MARK.encode()) else b""
             row = dict.fromkeys(names) | {"file": file, "block": block, "after": after, "size": size}
             if fields := parsed(chunk):
                 names_read = {"record_type": TYPE, "record_id": ID, "target_uri": URI, "refers_to": REFERS_TO, "stated_digest": DIGEST}
@@ -145,8 +155,8 @@ def placed_chunks(found: DataFrame) -> DataFrame:
     sizes = found.groupBy("file", "block").agg(F.sum("size").alias("block_size"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file", "block", F.coalesce(F.sum("block_size").over(before), F.lit(0)).alias("before"))
-    # A file's first chunk stands before its first mark, so marks lie one mark's length earlier than the sums.
-    return found.join(starts, ["file", "block"]).withColumn("at", F.col("before") + F.col("after") - len(MARK)).drop("before", "after")
+    # The sums lead to the bytes after a mark, but to the mark itself at the start of a file.
+    return found.join(starts, ["file", "block"]).withColumn("at", F.greatest(F.col("before") + F.col("after") - len(MARK), F.lit(0))).drop("before", "after")
 
 
 def reachable(found: DataFrame) -> DataFrame:
@@ -206,15 +216,17 @@ def read_payloads(spark: SparkSession, path: str, records: DataFrame) -> DataFra
             for file, block, chunk in zip(*(column.to_pylist() for column in batch.columns)):
                 if (file, block) != split:
                     split, after = (file, block), 0
-                places.append((after, len(chunk) + len(MARK)))
+                places.append((after, len(chunk) + len(CUT)))
                 after += places[-1][1]
             columns = [pa.array([p[i] for p in places], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "after", "size"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            rows = zip(*(batch.column(name).to_pylist() for name in ("parts", "body", "length")))
-            payloads = [MARK.encode().join(p["chunk"] for p in parts)[body : body + length] for parts, body, length in rows]
+            payloads = []
+            for at, parts, body, length in zip(*(batch.column(name).to_pylist() for name in ("at", "parts", "body", "length"))):
+                start = body if at else body + len(MARK)
+                payloads.append(CUT.encode().join(p["chunk"] for p in parts)[start : start + length])
             yield pa.RecordBatch.from_arrays([batch.column("file"), batch.column("at"), pa.array(payloads, pa.binary())], ["file", "at", "payload"])
 
     wanted = records.select("file", F.col("at").alias("record_at"), "next", "body", "length")
