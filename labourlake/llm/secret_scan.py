@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ OPAQUE = re.compile(r"[A-Za-z0-9+/=_-]{20,}")
 # Ordinary text has more characters per token; random strings have fewer.
 MAX_CHARS_PER_TOKEN = 2.0
 
+# Letters and digits tested together, so that words beside a random string don't hide it.
+WINDOW = 20
+
 # Digests (MD5, SHA-1, SHA-2) and UUIDs are known not to be secrets by themselves.
 KNOWN = re.compile(
     r"[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
@@ -39,10 +43,18 @@ IDENTIFIER = re.compile(r"[+/=_-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/=_-]+|$
 
 
 def is_random(text: str, vocabulary: bytes) -> bool:
-    """Whether a string without spaces has few characters per token and is no digest, UUID or identifier."""
+    """Whether a string without spaces, or a part of it, has few characters per token and it is no digest, UUID or identifier."""
     if KNOWN.fullmatch(text) or IDENTIFIER.fullmatch(text):
         return False
-    return len(text) < MAX_CHARS_PER_TOKEN * len(encoding(vocabulary).encode_ordinary(text))
+    tokens = encoding(vocabulary).encode_ordinary(text)
+    if len(text) < MAX_CHARS_PER_TOKEN * len(tokens):
+        return True
+    parts = encoding(vocabulary).decode_tokens_bytes(tokens)
+    sizes = np.array([len(part) for part in parts if part.isalnum()], np.int64)
+    # Tokens up to each letter or digit; one that a window cuts counts by its share.
+    before = np.concatenate(([0], np.cumsum(np.repeat(1 / sizes, sizes))))
+    n = min(WINDOW, len(before) - 1)
+    return n > 0 and bool(((before[n:] - before[: len(before) - n]) * MAX_CHARS_PER_TOKEN > n + 1e-6).any())
 
 
 def find_spans(text: str | None, vocabulary: bytes) -> list[tuple[int, int, int]]:
