@@ -36,18 +36,21 @@ WINDOW = 20
 KNOWN = re.compile(
     r"[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
     r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+    # Dates with or without a time.
+    r"|(19|20)[0-9]{2}([/_-][0-9]{2}){2}([T/_-]+[0-9]{2}([/_-][0-9]{2}){0,2}([/_-][0-9]+)?Z?)?"
 )
 
-# Identifiers and paths: words and numbers with separators between them.
-IDENTIFIER = re.compile(r"[+/=_-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/=_-]+|$))+")
+# Groups of letters or digits with separators between them. The separators of
+# identifiers and paths take many tokens, so only the groups are judged.
+GROUPS = re.compile(r"[+/=_-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/=_-]+|$))+")
 
 
 def is_random(text: str, vocabulary: bytes) -> bool:
-    """Whether a string without spaces, or a part of it, has few characters per token and it is no digest, UUID or identifier."""
-    if KNOWN.fullmatch(text) or IDENTIFIER.fullmatch(text):
+    """Whether a string without spaces, or a part of it, has few characters per token and it is no digest, UUID or date."""
+    if KNOWN.fullmatch(text):
         return False
     tokens = encoding(vocabulary).encode_ordinary(text)
-    if len(text) < MAX_CHARS_PER_TOKEN * len(tokens):
+    if len(text) < MAX_CHARS_PER_TOKEN * len(tokens) and not GROUPS.fullmatch(text):
         return True
     parts = encoding(vocabulary).decode_tokens_bytes(tokens)
     sizes = np.array([len(part) for part in parts if part.isalnum()], np.int64)
