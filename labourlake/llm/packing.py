@@ -92,7 +92,9 @@ def pack_sequences(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS, task_pi
     longest = max(lengths)
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("n_tokens") - 1, F.lit(0)), F.lit(longest).cast("long"))
     pieces = sizes.select("doc_id", F.explode(starts).alias("start"), F.col("n_tokens").alias("total"))
-    pieces = stored(pieces.select("doc_id", "start", F.least(F.col("total") - F.col("start"), F.lit(longest)).alias("n_tokens")), "pieces")
+    n_tokens = F.least(F.col("total") - F.col("start"), F.lit(longest)).alias("n_tokens")
+    # Ids may be null or repeat, so pieces are dealt to tasks by their row.
+    pieces = stored(pieces.select("doc_id", "start", n_tokens, F.monotonically_increasing_id().alias("row")), "pieces")
     tasks = pieces.count() // task_pieces + 1
     kind = sizes.schema["doc_id"].dataType.simpleString()
 
@@ -112,7 +114,7 @@ def pack_sequences(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS, task_pi
         yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.int64()), listed], ["length", "pieces"])
 
     rows = f"length long, pieces array<struct<doc_id {kind}, start long, n_tokens long>>"
-    dealt = pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "start"), F.lit(tasks))).repartitionByRange(tasks, "task").drop("task")
+    dealt = pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "start", "row"), F.lit(tasks))).repartitionByRange(tasks, "task").drop("task", "row")
     sequences = dealt.mapInArrow(packed, rows)
     return sequences.select(
         F.monotonically_increasing_id().alias("sequence_id"),
