@@ -47,7 +47,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """
     cut = F.regexp_extract_all(F.col(text_col), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), F.lit(0))
     passages = labelled.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.explode(cut).alias("text"))
-    sizes = {row["lang"]: row["count"] for row in passages.groupBy("lang").count().collect()}
+    # Copies count once, as the sample has them once.
+    distinct = passages.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PASSAGES / n))])
