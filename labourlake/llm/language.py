@@ -55,10 +55,11 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PASSAGES / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = passages.filter(place < share[F.col("lang")]).distinct()
-    texts: dict[str, list[bytes]] = {lang: [] for lang in sizes}
-    for row in sample.collect():
-        texts[row["lang"]].append(letters(row["text"]))
-    return {lang: b" ".join(sorted(found))[:DICTIONARY_BYTES] for lang, found in sorted(texts.items()) if found}
+    texts: dict[str, list[tuple[int, bytes]]] = {lang: [] for lang in sizes}
+    for row in sample.withColumn("order", F.xxhash64("text", F.lit(1))).collect():
+        texts[row["lang"]].append((row["order"], letters(row["text"])))
+    # In the order of a hash, so that what fits into a dictionary stands for the whole sample.
+    return {lang: b" ".join(text for _, text in sorted(found))[:DICTIONARY_BYTES] for lang, found in sorted(texts.items()) if found}
 
 
 @lru_cache(maxsize=4)
