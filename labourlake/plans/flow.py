@@ -132,7 +132,8 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
 def captured_pages(spark: SparkSession, root: str, whole_runs: bool = False) -> DataFrame:
     """All captured pages with their ``source``: listing pages, plus pages
     resolved from request attempts that are not among them; with ``whole_runs``
-    only those of runs without any listing page."""
+    only those of runs without any listing page. Otherwise a listing page whose
+    capture failed gives way to a successful attempt at the same page."""
     from pyspark.sql import functions as F
 
     from labourlake.operators.crawl import resolve_attempts
@@ -141,5 +142,9 @@ def captured_pages(spark: SparkSession, root: str, whole_runs: bool = False) ->
     resolved = resolve_attempts(read_table(spark, root, "fetch_log")).select(
         "run_id", "uf", "tipo_codigo", "pagina", "fetched_at", "html", F.lit("fetch_log").alias("source")
     )
+    if not whole_runs:
+        fetched = resolved.filter("html is not null").select(*PAGE_KEY)
+        failed = listing.filter("html is null").join(fetched, PAGE_KEY, "left_anti")
+        listing = listing.filter("html is not null").unionByName(failed)
     listed = listing.select(*(["run_id"] if whole_runs else PAGE_KEY)).distinct()
     return listing.unionByName(resolved.join(listed, listed.columns, "left_anti"))
