@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -39,3 +39,21 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+class Kept:
+    """A function that keeps its results in the process that made them.
+
+    Sent to a task, it takes the function along but none of its results.
+    """
+
+    def __init__(self, make: Callable):
+        self.make, self.results = make, {}
+
+    def __call__(self, *args):
+        if args not in self.results:
+            self.results[args] = self.make(*args)
+        return self.results[args]
+
+    def __reduce__(self):
+        return Kept, (self.make,)

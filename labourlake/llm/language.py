@@ -9,14 +9,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.llm.common import in_parts
+from labourlake.llm.common import Kept, in_parts
 
 # Passages sampled per language, on average, and bytes of a dictionary. These bound what the driver reads.
 SAMPLE_PASSAGES = 400
@@ -62,7 +61,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return {lang: b" ".join(text for _, text in sorted(found))[:DICTIONARY_BYTES] for lang, found in sorted(texts.items()) if found}
 
 
-@lru_cache(maxsize=4)
+@Kept
 def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str, zstandard.ZstdCompressor]]:
     found = []
     for lang, content in dictionaries:

@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.llm import exact_dedup, language, leaks, packing, repeats, secret_scan, simhash, toxicity, url_rules, warc
+from labourlake.llm import (
+    exact_dedup,
+    language,
+    leaks,
+    packing,
+    repeats,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+    url_rules,
+    warc,
+    whitening,
+)
 from labourlake.llm.common import table
 from labourlake.session import fresh_output
 
@@ -118,3 +131,14 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences of up to 4,096 tokens."""
     return packing.pack_sequences(packing.count_tokens(table(spark, root, "documents")))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its size in bytes and tokens, and whether it exceeds 2,048 tokens."""
+    found = token_counts.count_tokens(table(spark, root, "documents"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding on the four components with the most variance, scaled to variance one."""
+    return whitening.whiten(table(spark, root, "embeddings"))

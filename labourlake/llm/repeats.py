@@ -14,7 +14,6 @@ Overlapping repeated windows then merge into maximal repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.llm.common import in_parts, stored
+from labourlake.llm.common import Kept, in_parts, stored
 
 # Words of a window: the shortest repeat that is removed.
 WINDOW = 35
@@ -35,7 +34,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-@lru_cache(maxsize=2)
+@Kept
 def powers(base: int, bits: int) -> np.ndarray:
     """The first ``2 ** bits`` powers of ``base`` as 64-bit numbers."""
     factors = np.full(1 << bits, base, np.uint64)

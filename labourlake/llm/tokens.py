@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import tiktoken
 
+from labourlake.llm.common import Kept
+
 # The split pattern that the vocabularies were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -23,7 +24,7 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
+@Kept
 def encoding(vocabulary: bytes) -> tiktoken.Encoding:
     """The encoding of a rank file, built once per process."""
     pairs = (line.split() for line in vocabulary.splitlines() if line)
