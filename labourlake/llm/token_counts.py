@@ -1,17 +1,16 @@
 """Counts the tokens of whole texts under a tokenizer file.
 
-Texts are encoded in batches of about equal size, whatever their length:
-long ones are split where a new word begins anyway, short ones share a batch.
-Only the counts leave the Python workers.
+Texts are split wherever a new word begins anyway. The parts that a task
+hasn't met yet are encoded in batches of about equal size, and each text adds
+up its parts. Only the counts leave the Python workers.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,12 +21,14 @@ from labourlake.llm.common import in_parts
 
 TOKENIZER = "word_bpe_49k.json"
 
-# Characters after which a text is split, and UTF-8 bytes that are encoded together.
-PIECE_CHARS = 1 << 16
-BATCH_BYTES = 1 << 20
+# UTF-8 bytes that are encoded together.
+BATCH_BYTES = 1 << 18
 
-# A single space or line break between words: no token reaches over its left side.
-BOUNDARY = re.compile(r"(?<=\S)[ \n](?=\S)")
+# Parts whose counts a task remembers before it starts anew.
+KNOWN_PARTS = 1_000_000
+
+# The place before a single space or line break between words; no token reaches over it.
+BOUNDARY = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -39,31 +40,17 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
-    """``text`` in pieces that have as many tokens together as the whole.
-
-    A piece ends at the first :data:`BOUNDARY` after ``size`` characters. Text without one stays whole.
-    """
-    start = 0
-    while len(text) - start > size and (cut := BOUNDARY.search(text, start + size)):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
-def batches_of(texts: list[str], n_bytes: int = BATCH_BYTES) -> Iterator[tuple[list[int], list[str]]]:
-    """The pieces of ``texts`` in batches of about ``n_bytes``, each with the places of its texts."""
-    rows, batch, size = [], [], 0
-    for row, text in enumerate(texts):
-        for piece in pieces(text):
-            rows.append(row)
-            batch.append(piece)
-            size += len(piece.encode())
-            if size >= n_bytes:
-                yield rows, batch
-                rows, batch, size = [], [], 0
+def batches_of(parts: Iterable[str]) -> Iterator[list[str]]:
+    """``parts`` in batches of about :data:`BATCH_BYTES`."""
+    batch, size = [], 0
+    for part in parts:
+        batch.append(part)
+        size += len(part.encode())
+        if size >= BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
     if batch:
-        yield rows, batch
+        yield batch
 
 
 def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_path: str | None = None) -> DataFrame:
@@ -73,7 +60,7 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     strings inside texts included, without added begin or end marks,
     truncation or padding. A null or empty text has none. Ids may be null or
     repeat, each row counts for itself, an empty table gives no row, and other
-    columns are ignored. Texts of any length are counted whole, in pieces.
+    columns are ignored. Texts of any length are counted whole, in parts.
 
     Returns ``doc_id, n_bytes, n_tokens``.
     """
@@ -84,14 +71,17 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         tokenizer = Tokenizer.from_str(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        known: dict[str, int] = {}
         for batch in in_parts(batches):
             texts = pc.fill_null(batch.column("text"), "")
-            n_tokens = np.zeros(len(texts), np.int64)
-            for rows, parts in batches_of(texts.to_pylist()):
-                found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-                np.add.at(n_tokens, rows, [len(encoding) for encoding in found])
+            split = [BOUNDARY.split(text) for text in texts.to_pylist()]
+            if len(known) > KNOWN_PARTS:
+                known.clear()
+            for parts in batches_of({part for text in split for part in text} - known.keys()):
+                known.update(zip(parts, map(len, tokenizer.encode_batch_fast(parts, add_special_tokens=False))))
+            n_tokens = pa.array([sum(map(known.__getitem__, text)) for text in split], pa.int64())
             sizes = pc.binary_length(texts).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(n_tokens)], ["doc_id", "n_bytes", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, n_tokens], ["doc_id", "n_bytes", "n_tokens"])
 
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(counted, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_tokens long")

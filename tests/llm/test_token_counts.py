@@ -9,7 +9,8 @@ from labourlake.llm.common import table
 
 
 def test_counts_equal_the_library(spark, small_root, monkeypatch):
-    monkeypatch.setattr(token_counts, "BATCH_BYTES", 5_000)
+    monkeypatch.setattr(token_counts, "BATCH_BYTES", 500)
+    monkeypatch.setattr(token_counts, "KNOWN_PARTS", 1_000)
     tokenizer = Tokenizer.from_str(token_counts.read_tokenizer())
     rng = random.Random(1)
     parts = ["it's", "Ωmega", "ΑΣ", "<|endoftext|>", "12a", "é", "́", "\n\n", " ", "\t", " ", "!?", "日本語", "😀", "İ", "\x1c", "\x85"]
@@ -26,8 +27,5 @@ def test_counts_equal_the_library(spark, small_root, monkeypatch):
     assert token_counts.count_tokens(docs.limit(0)).isEmpty()
 
 
-def test_pieces_are_cut_between_words():
-    text = "one two  three\nfour " * 50
-    found = list(token_counts.pieces(text, 30))
-    assert "".join(found) == text and len(found) > 20
-    assert all(30 <= len(piece) < 50 for piece in found[:-1])
+def test_texts_are_split_between_words():
+    assert token_counts.BOUNDARY.split("one two  three\nfour ") == ["one", " two  three", "\nfour "]
