@@ -45,3 +45,8 @@ def stream_ingest_archive(spark: SparkSession, root: str) -> DataFrame:
 def stream_document_texts(spark: SparkSession, root: str) -> DataFrame:
     """Text of each successful document body as responses stream in, once per hash."""
     return streams.stream_document_texts(spark, root, fresh_output(spark, "stream-texts"))
+
+
+def incremental_shard_state(spark: SparkSession, root: str) -> DataFrame:
+    """Live state of each shard: end, records, missing pages and completeness."""
+    return streams.incremental_shard_state(spark, root, fresh_output(spark, "stream-shards"))

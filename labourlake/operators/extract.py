@@ -36,35 +36,43 @@ FIELD_CELLS = [
 ]
 
 
+def with_listings(pages: DataFrame, css_class: str = DEFAULT_CLASS, min_cells: int = MIN_CELLS) -> DataFrame:
+    """Pages with ``listing`` (the parsed table), ``page_sha256`` (SHA-256 of the
+    html as UTF-8), ``failed`` (no capture) and ``n_valid`` (data rows with at
+    least ``min_cells`` cells) in place of their html."""
+    return (
+        pages.withColumns(
+            {
+                "listing": parse_listing_column(F.col("html"), css_class),
+                "page_sha256": sha256_hex(F.encode(F.col("html"), "UTF-8")),
+            }
+        )
+        .withColumns(
+            {
+                "failed": F.col("listing.matched_by") == "failed",
+                "n_valid": F.size(
+                    F.filter("listing.rows", lambda r, i: (i >= 1) & (r["n_cells"] >= min_cells))
+                ).cast("int"),
+            }
+        )
+        .drop("html")
+    )
+
+
 def parse_pages(
     pages: DataFrame, css_class: str = DEFAULT_CLASS, min_cells: int = MIN_CELLS, persist: bool = True
 ) -> DataFrame:
-    """Parse each distinct page once.
+    """Parse each distinct page once; for the columns see :func:`with_listings`.
 
-    Adds ``listing`` (the parsed table), ``page_sha256`` (SHA-256 of the html
-    as UTF-8), ``failed`` (no capture) and ``n_valid`` (data rows with at
-    least ``min_cells`` cells). Parsing and hashing run before the
-    de-duplicating shuffle, so later branches reuse one parse.
+    Parsing and hashing run before the de-duplicating shuffle, so later
+    branches reuse one parse.
 
     With ``persist`` the parsed pages are kept (memory, spilling to disk) so
     the cutoff's per-shard summary and the records read one parse; lost
     blocks are recomputed from the scan. The raw html is dropped after
     parsing; page snapshots read it from the scan by hash.
     """
-    parsed = pages.withColumns(
-        {
-            "listing": parse_listing_column(F.col("html"), css_class),
-            "page_sha256": sha256_hex(F.encode(F.col("html"), "UTF-8")),
-        }
-    ).withColumns(
-        {
-            "failed": F.col("listing.matched_by") == "failed",
-            "n_valid": F.size(
-                F.filter("listing.rows", lambda r, i: (i >= 1) & (r["n_cells"] >= min_cells))
-            ).cast("int"),
-        }
-    )
-    parsed = parsed.drop("html").dropDuplicates(PAGE_KEY)
+    parsed = with_listings(pages, css_class, min_cells).dropDuplicates(PAGE_KEY)
     return parsed.persist(StorageLevel.MEMORY_AND_DISK) if persist else parsed
 
 

@@ -28,12 +28,16 @@ class Flow:
         origin: str = documents.DEFAULT_ORIGIN,
         css_class: str = extract.DEFAULT_CLASS,
         min_cells: int = extract.MIN_CELLS,
+        parsed: DataFrame | None = None,
+        checksums: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root
         self._pages = pages
         self._types = types
         self._blobs = blobs
+        self._parsed = parsed
+        self._checksums = checksums
         self.origin = origin
         self.css_class = css_class
         self.min_cells = min_cells
@@ -58,6 +62,9 @@ class Flow:
 
     @cached_property
     def parsed(self) -> DataFrame:
+        """Distinct pages with their listings; given ones are not parsed again."""
+        if self._parsed is not None:
+            return self._parsed
         return extract.parse_pages(spread_over_cores(self.pages), self.css_class, self.min_cells)
 
     @cached_property
@@ -74,6 +81,8 @@ class Flow:
 
     @cached_property
     def checksums(self) -> DataFrame:
+        if self._checksums is not None:
+            return self._checksums
         return documents.document_checksums(self.blobs)
 
     @cached_property

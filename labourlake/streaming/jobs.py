@@ -3,7 +3,11 @@
 Each job starts a query with a checkpoint, runs it until the available
 input is consumed (``availableNow``), and returns the final result read back
 from its output. The same functions run unchanged on a live stream with a
-processing-time trigger.
+processing-time trigger. ``max_files`` sets how many new files a micro-batch takes.
+
+Jobs that depend on whole shards keep the parsed pages, by state and type.
+A micro-batch parses only its own pages and reads only the folders of the
+states and types it touches.
 """
 
 from __future__ import annotations
@@ -11,14 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.operators import crawl, extract
+from labourlake.operators import crawl, documents, extract
 from labourlake.plans.flow import Flow
 from labourlake.schemas import BLOBS, FETCH_LOG, INSTRUMENTS, LISTING_PAGES, PAGE_KEY, SHARD_KEY
+from labourlake.session import fresh_output
 from labourlake.sinks import writers
-from labourlake.streaming import state
+from labourlake.sources.tables import read_table
+from labourlake.streaming import shards, state
+
+# Files of a micro-batch unless the caller says otherwise.
+MAX_FILES = 1000
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, schema: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str, schema: str, max_files: int = MAX_FILES) -> DataFrame:
     """A captured table, one parquet file or a folder of them, read as a stream of files."""
     return (
         spark.readStream.schema(schema)
@@ -82,36 +91,44 @@ def _run_update_aggregate(spark: SparkSession, agg: DataFrame, out: str, key: li
     return _upsert_latest(spark, f"{out}/rows", key, agg.schema)
 
 
-def stream_shard_progress(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    return _run_update_aggregate(
-        spark, shard_progress_stream(read_stream(spark, folder, "listing_pages", LISTING_PAGES)), out, SHARD_KEY
-    )
+def stream_shard_progress(spark: SparkSession, folder: str, out: str, max_files: int = MAX_FILES) -> DataFrame:
+    pages = read_stream(spark, folder, "listing_pages", LISTING_PAGES, max_files)
+    return _run_update_aggregate(spark, shard_progress_stream(pages), out, SHARD_KEY)
 
 
-def fetch_error_windows(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    return _run_update_aggregate(
-        spark, error_windows_stream(read_stream(spark, folder, "fetch_log", FETCH_LOG)), out, ["run_id", "window_start"]
-    )
+def fetch_error_windows(spark: SparkSession, folder: str, out: str, max_files: int = MAX_FILES) -> DataFrame:
+    attempts = read_stream(spark, folder, "fetch_log", FETCH_LOG, max_files)
+    return _run_update_aggregate(spark, error_windows_stream(attempts), out, ["run_id", "window_start"])
+
+
+def incremental_shard_state(spark: SparkSession, folder: str, out: str, max_files: int = MAX_FILES) -> DataFrame:
+    """What is saved, what is missing and whether it is complete, per run and
+    shard, from a keyed state that never rereads a page."""
+    pages = read_stream(spark, folder, "listing_pages", LISTING_PAGES, max_files)
+    with state.settings(spark, shards.STATE_STORE):
+        return _run_update_aggregate(spark, shards.shard_states(pages), out, SHARD_KEY)
 
 
 # -- whole-shard results: store, recompute touched groups, publish ----------------
 
 
-def _store_batch(spark: SparkSession, batch: DataFrame, store: str, schema: str, key: list[str]):
-    state.append_rows(batch, store)
-    return state.read_store(spark, store, schema, key)
+def _touched(batch: DataFrame) -> list[tuple[str, str]]:
+    """The states and type codes of a micro-batch: at most 27 states and a few codes."""
+    return [tuple(row) for row in batch.select("uf", "tipo_codigo").distinct().collect()]
 
 
-def stream_pacing_alerts(spark: SparkSession, folder: str, out: str, min_gap_s: float = 1.0) -> DataFrame:
+def stream_pacing_alerts(
+    spark: SparkSession, folder: str, out: str, min_gap_s: float = 1.0, max_files: int = MAX_FILES
+) -> DataFrame:
     """Listing requests that broke the rate limit, kept exact as attempts arrive in any order."""
-    firsts = read_stream(spark, folder, "fetch_log", FETCH_LOG).filter(F.col("attempt") == 1)
+    firsts = read_stream(spark, folder, "fetch_log", FETCH_LOG, max_files).filter(F.col("attempt") == 1).drop("html", "status")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*SHARD_KEY).distinct()
-        stored = _store_batch(spark, batch, f"{out}/store", FETCH_LOG, PAGE_KEY + ["attempt"])
-        relevant = stored.join(F.broadcast(touched), SHARD_KEY, "left_semi")
+        groups = batch.select(*SHARD_KEY).distinct()
+        stored = state.add_to_groups(spark, batch, f"{out}/store", _touched(batch))
+        relevant = stored.join(F.broadcast(groups), SHARD_KEY, "left_semi")
         alerts = crawl.request_pacing(relevant, min_gap_s).filter("too_close").drop("too_close")
-        state.publish(alerts, touched, f"{out}/result", batch_id)
+        state.publish(alerts, groups, f"{out}/result", batch_id)
 
     run_to_end(firsts.writeStream.foreachBatch(sink), f"{out}/checkpoint")
     return state.current(spark, f"{out}/result", SHARD_KEY, _schema(ALERT_SCHEMA))
@@ -126,46 +143,52 @@ def _schema(ddl: str):
     return _parse_datatype_string(ddl)
 
 
-def _group_flow(spark: SparkSession, root: str, stored_pages: DataFrame, touched: DataFrame, types: DataFrame) -> Flow:
-    pages = stored_pages.join(F.broadcast(touched), ["uf", "tipo_codigo"], "left_semi")
-    return Flow(spark, root, pages=pages, types=types)
+class PageGroups:
+    """Parsed pages by state and type code, with the flow over the groups that a micro-batch touches."""
 
+    def __init__(self, spark: SparkSession, root: str, out: str):
+        self.spark, self.root, self.out = spark, root, out
+        self.types = writers_types(spark, root)
+        self.codes = [row[0] for row in self.types.select("tipo_codigo").collect()]
+        # Responses are hashed once per start of the job, not per micro-batch.
+        path = fresh_output(spark, "checksums")
+        documents.document_checksums(read_table(spark, root, "blobs")).write.parquet(path)
+        self.checksums = spark.read.parquet(path)
 
-def _same_label(stored_pages: DataFrame, touched: DataFrame, types: DataFrame) -> DataFrame:
-    """All stored (uf, type code) groups that share a partition with a touched one: unknown codes have one label."""
-    label = F.coalesce("tipo", F.lit(extract.UNKNOWN_TYPE)).alias("tipo")
+    def add(self, batch: DataFrame, touched: list[tuple[str, str]], same_label: bool = False) -> Flow:
+        """Parse and store the pages of ``batch``; the flow over all pages of the touched groups.
 
-    def labelled(groups: DataFrame) -> DataFrame:
-        return groups.join(F.broadcast(types), "tipo_codigo", "left").select("uf", "tipo_codigo", label)
+        With ``same_label`` a touched group of an unknown type code brings in
+        all others of its state, as they share one label.
+        """
+        unknown = [(uf, None) for uf, code in touched if same_label and code not in self.codes]
+        parsed = extract.with_listings(batch)
+        stored = state.add_to_groups(self.spark, parsed, f"{self.out}/store", touched + unknown, self.codes)
+        return Flow(self.spark, self.root, types=self.types, parsed=stored.dropDuplicates(PAGE_KEY).persist(), checksums=self.checksums)
 
-    groups = labelled(stored_pages.select("uf", "tipo_codigo").distinct())
-    return groups.join(labelled(touched).select("uf", "tipo").distinct(), ["uf", "tipo"], "left_semi").select("uf", "tipo_codigo")
 
-
-def _page_stream_job(spark: SparkSession, root: str, out: str, compute, result_schema, group=("uf", "tipo_codigo")):
+def _page_stream_job(spark: SparkSession, root: str, out: str, compute, result_schema, max_files: int):
     """Store arriving pages; per batch recompute the touched (uf, type) groups
     over all their runs with ``compute(flow)`` and publish the result."""
-    group = list(group)
-    types = writers_types(spark, root)
+    group = ["uf", "tipo_codigo"]
+    groups = PageGroups(spark, root, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*group).distinct()
-        stored = _store_batch(spark, batch, f"{out}/store", LISTING_PAGES, PAGE_KEY)
-        flow = _group_flow(spark, root, stored, touched, types)
-        state.publish(compute(flow), touched, f"{out}/result", batch_id)
+        touched = _touched(batch)
+        flow = groups.add(batch, touched)
+        state.publish(compute(flow), spark.createDataFrame(touched, "uf string, tipo_codigo string"), f"{out}/result", batch_id)
         flow.parsed.unpersist()
 
-    run_to_end(read_stream(spark, root, "listing_pages", LISTING_PAGES).writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    pages = read_stream(spark, root, "listing_pages", LISTING_PAGES, max_files)
+    run_to_end(pages.writeStream.foreachBatch(sink), f"{out}/checkpoint")
     return state.current(spark, f"{out}/result", group, result_schema)
 
 
 def writers_types(spark: SparkSession, root: str) -> DataFrame:
-    from labourlake.sources.tables import read_table
-
     return read_table(spark, root, "instrument_types")
 
 
-def stream_document_status(spark: SparkSession, root: str, out: str) -> DataFrame:
+def stream_document_status(spark: SparkSession, root: str, out: str, max_files: int = MAX_FILES) -> DataFrame:
     """Document outcome counts per run, final over the whole stream."""
     schema = _schema(
         "uf string, tipo_codigo string, run_id bigint, doc_status string, n bigint, n_bytes_ok bigint"
@@ -177,13 +200,13 @@ def stream_document_status(spark: SparkSession, root: str, out: str) -> DataFram
             F.sum(F.when(F.col("doc_status") == "ok", F.col("n_bytes"))).cast("bigint").alias("n_bytes_ok"),
         )
 
-    per_group = _page_stream_job(spark, root, out, compute, schema)
+    per_group = _page_stream_job(spark, root, out, compute, schema, max_files)
     return per_group.groupBy("run_id", "doc_status").agg(
         F.sum("n").cast("bigint").alias("n"), F.sum("n_bytes_ok").cast("bigint").alias("n_bytes_ok")
     )
 
 
-def stream_first_sightings(spark: SparkSession, root: str, out: str) -> DataFrame:
+def stream_first_sightings(spark: SparkSession, root: str, out: str, max_files: int = MAX_FILES) -> DataFrame:
     """Each archive key's first observation, final over the whole stream."""
     from labourlake.operators.archive import archive_keys, seen_order
 
@@ -199,17 +222,17 @@ def stream_first_sightings(spark: SparkSession, root: str, out: str) -> DataFram
         )
         return first.select("uf", "f.tipo_codigo", "ano", "tipo", "safe_id", "f.run_id", "f.pagina", "f.row_idx", "f.id_mediador", "f.coletado_em")
 
-    rows = _page_stream_job(spark, root, out, compute, schema)
+    rows = _page_stream_job(spark, root, out, compute, schema, max_files)
     # Unknown type codes share a label, so a key can have a first sighting under each.
     first = F.min_by(F.struct("run_id", "pagina", "row_idx", "id_mediador", "coletado_em"), seen_order())
     return rows.groupBy("uf", "ano", "tipo", "safe_id").agg(first.alias("f")).select("uf", "ano", "tipo", "safe_id", "f.*")
 
 
-def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str) -> DataFrame:
+def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str, max_files: int = MAX_FILES) -> DataFrame:
     """Keep the instruments table current as pages arrive.
 
-    Per micro-batch: store the pages, recompute the instruments of the
-    touched (uf, type) groups from all their stored pages, replace the
+    Per micro-batch: parse and store its pages, recompute the instruments of
+    the touched (uf, type) groups from their stored records, replace the
     instrument partitions those groups now hold, and clear the partitions
     they held before but no longer do (a late empty page can shorten a shard).
     """
@@ -218,16 +241,14 @@ def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str)
     inst_path = f"{out}/instruments"
     ddl = INSTRUMENTS
     state.partitioned_table(spark, table, inst_path, ddl, writers.PARTITIONS)
-    types = writers_types(spark, root)
+    groups = PageGroups(spark, root, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("uf", "tipo_codigo").distinct()
-        stored = _store_batch(spark, batch, f"{out}/store", LISTING_PAGES, PAGE_KEY)
-        flow = _group_flow(spark, root, stored, _same_label(stored, touched, types), types)
+        touched = _touched(batch)
+        flow = groups.add(batch, touched, same_label=True)
         fresh = flow.instruments.persist()
-        labels = touched.join(F.broadcast(types), "tipo_codigo", "left").select(
-            "uf", F.coalesce("tipo", F.lit(extract.UNKNOWN_TYPE)).alias("tipo")
-        ).distinct()
+        labels = extract.type_labels(spark.createDataFrame(touched, "uf string, tipo_codigo string"), groups.types)
+        labels = labels.select("uf", "tipo").distinct()
         before = spark.table(table).join(F.broadcast(labels), ["uf", "tipo"], "left_semi").select(*writers.PARTITIONS).distinct()
         after = fresh.select(*writers.PARTITIONS).distinct()
         stale = [r.asDict() for r in before.join(after, writers.PARTITIONS, "left_anti").collect()]
@@ -236,7 +257,8 @@ def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str)
         flow.parsed.unpersist()
         spark.sql(f"REFRESH TABLE {table}")
 
-    run_to_end(read_stream(spark, root, "listing_pages", LISTING_PAGES).writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    pages = read_stream(spark, root, "listing_pages", LISTING_PAGES, max_files)
+    run_to_end(pages.writeStream.foreachBatch(sink), f"{out}/checkpoint")
     spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table).select(*INSTRUMENT_COLUMNS)
 
@@ -244,7 +266,7 @@ def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str)
 # -- document texts: once per new document hash ----------------------------------
 
 
-def stream_document_texts(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def stream_document_texts(spark: SparkSession, folder: str, out: str, max_files: int = MAX_FILES) -> DataFrame:
     """Readable text of every successful, non-empty document body as
     responses arrive, stored once per SHA-256.
 
@@ -255,7 +277,7 @@ def stream_document_texts(spark: SparkSession, folder: str, out: str) -> DataFra
     """
     from labourlake.functions.columns import sha256_hex
 
-    responses = read_stream(spark, folder, "blobs", BLOBS)
+    responses = read_stream(spark, folder, "blobs", BLOBS, max_files)
     ok = F.col("status").isNotNull() & (F.col("status") < 400) & (F.length("content") > 0)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,9 @@
 """Replay-safe results of micro-batch jobs, and partition replacement.
 
 Streaming jobs that depend on a whole shard (the pagination cutoff, pacing
-gaps, first sightings) keep every arrived row in a store, recompute the
-groups a micro-batch touched from the store, and publish the new result of
+gaps, first sightings) keep arrived rows in a store, in one folder per state
+and type code, recompute the groups a micro-batch touched from their folders,
+and publish the new result of
 those groups under the batch id. The current result is, per group, the rows
 of the latest batch that touched it. Publishing appends only, and a replayed
 batch writes identical rows, so a restart from the checkpoint is harmless.
@@ -10,19 +11,43 @@ batch writes identical rows, so a restart from the checkpoint is harmless.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.sinks.writers import _exists
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").parquet(path)
-
-
-def read_store(spark: SparkSession, path: str, schema, key: list[str]) -> DataFrame:
-    """Rows appended so far, one per key (a replayed batch appends copies)."""
-    return spark.read.schema(schema).parquet(path).dropDuplicates(key)
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the queries started inside; earlier values return at the end."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def add_to_groups(
+    spark: SparkSession, rows: DataFrame, path: str, groups: list[tuple[str, str | None]], known_codes: list[str] | None = None
+) -> DataFrame:
+    """Append ``rows`` to the store at ``path``; all stored rows of ``groups``.
+
+    A group is a state and a type code; None stands for every code but
+    ``known_codes``. Only the groups' folders are read. A replayed batch
+    appends copies.
+    """
+    rows.repartition("uf", "tipo_codigo").write.mode("append").partitionBy("uf", "tipo_codigo").parquet(path)
+    code = F.col("tipo_codigo")
+    wanted = F.lit(False)
+    for uf, found in groups:
+        wanted |= (F.col("uf") == uf) & (~code.isin(known_codes or []) if found is None else code == found)
+    return spark.read.schema(rows.schema).parquet(path).filter(wanted)
 
 
 def publish(rows: DataFrame, touched: DataFrame, out: str, batch_id: int) -> None:
