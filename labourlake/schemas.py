@@ -26,6 +26,7 @@ LEGACY_ARCHIVE = "path string, modification_time timestamp_ntz, length bigint, c
 DEPOSITED_DOCUMENTS = (
     "document_id bigint, uf string, ano string, tipo string, safe_id string, filed_at timestamp_ntz, content binary"
 )
+CLAUSE_QUESTIONS = "question_id bigint, question string"
 
 TABLE_SCHEMAS = {
     "states": STATES,
@@ -36,6 +37,7 @@ TABLE_SCHEMAS = {
     "blobs": BLOBS,
     "legacy_archive": LEGACY_ARCHIVE,
     "deposited_documents": DEPOSITED_DOCUMENTS,
+    "clause_questions": CLAUSE_QUESTIONS,
 }
 
 # Keys used throughout.
