@@ -50,8 +50,8 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", row_boun
 
 # A key referenced by at least this many big-side rows is joined by broadcast.
 HOT_KEY_ROWS = 50_000
-# At most this many hot keys are split off; beyond it the join is left to
-# adaptive execution's skew handling.
+# At most this many hot keys, the hottest, are split off. Any other key then
+# has fewer rows than a thousandth of the whole.
 MAX_HOT_KEYS = 1_000
 
 
@@ -68,14 +68,14 @@ def join_hot_split(
     ``counts`` holds ``(key, n)``: an upper bound on big's rows per key,
     already known upstream (for documents, their references). Keys with
     ``n >= hot_rows`` are hot; there are at most ``sum(n) / hot_rows`` of
-    them and at most :data:`MAX_HOT_KEYS` are taken. Big's rows of hot keys
+    them and the :data:`MAX_HOT_KEYS` hottest are taken. Big's rows of hot keys
     join a broadcast copy of small's rows for those keys, so no task receives
     a hot key's rows; the rest takes the regular shuffle join. Rows with a
     null key stay on the regular side (for an outer join they keep nulls).
     """
-    found = counts.filter(F.col(key).isNotNull() & (F.col("n") >= hot_rows)).select(key)
-    hot = [r[0] for r in found.limit(MAX_HOT_KEYS + 1).collect()]
-    if not hot or len(hot) > MAX_HOT_KEYS:
+    found = counts.filter(F.col(key).isNotNull() & (F.col("n") >= hot_rows))
+    hot = [r[0] for r in found.orderBy(F.desc("n"), key).limit(MAX_HOT_KEYS).select(key).collect()]
+    if not hot:
         return big.join(small, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     cold = big.filter(~is_hot).join(small.filter(~is_hot), key, how)

@@ -13,6 +13,7 @@ from labourlake.operators import crawl
 from labourlake.operators.archive import OBSERVATION_LOG_COLUMNS
 from labourlake.plans import ingest as plan
 from labourlake.plans.flow import Flow
+from labourlake.plans.layer import build_layer
 from labourlake.session import fresh_output
 from labourlake.sinks import writers
 from labourlake.sources import archive as legacy
@@ -119,6 +120,12 @@ def migrate_legacy_archive(spark: SparkSession, root: str) -> DataFrame:
     return plan.migrate_legacy_archive(folders, Flow(spark, root).observations)
 
 
+def structured_layer_build(spark: SparkSession, root: str) -> DataFrame:
+    """Typed instruments with their parties and tax ids, released together with
+    tables of their clauses, their wage floors and the unusable instruments."""
+    return build_layer(spark, Flow(spark, root), fresh_output(spark, "layer"))
+
+
 # Reference SQL (DuckDB) for jobs whose result SQL can state; tests compare them.
 LISTING_SCAN_SQL = """
 SELECT DISTINCT run_id, uf, tipo_codigo, pagina, fetched_at, html FROM listing_pages

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.operators import catalog, parties
+from labourlake.operators import catalog, overlaps, parties
 from labourlake.plans.flow import Flow
 from labourlake.sources.tables import read_table
 
@@ -97,3 +97,8 @@ def party_roles(spark: SparkSession, root: str) -> DataFrame:
 def bargaining_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which a union or employer had no instrument in force between two that were."""
     return parties.bargaining_gaps(Flow(spark, root).instruments)
+
+
+def overlapping_agreements(spark: SparkSession, root: str) -> DataFrame:
+    """Per instrument and party, its other instruments in force at the same time."""
+    return overlaps.overlapping_agreements(Flow(spark, root).instruments)

@@ -35,6 +35,12 @@ def merge_instruments(spark: SparkSession, root: str) -> DataFrame:
     return Flow(spark, root).instruments
 
 
+def document_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """For each record, the document that could be had when its run listed it."""
+    flow = Flow(spark, root)
+    return documents.document_as_of(documents.resolve_links(flow.records), flow.checksums)
+
+
 # Reference SQL (DuckDB) for the document index; tests compare it with the job.
 DOCUMENT_CHECKSUMS_SQL = """
 SELECT DISTINCT run_id, url, status, CAST(octet_length(content) AS BIGINT) AS n_bytes,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlake.functions.columns import strict_date
@@ -166,6 +166,17 @@ def coverage_rollup(instruments: DataFrame) -> DataFrame:
     )
 
 
+def party_names(text: str) -> Column:
+    """The parties that a parties text names, in order: an array, null for a null text."""
+    return F.filter(F.transform(F.split(F.col(text), "[&;]"), unicode_strip), lambda p: p != "")
+
+
+def tax_ids(text: str) -> Column:
+    """The digits of every company tax id (CNPJ) in a text, in order, repeats included."""
+    found = F.regexp_extract_all(F.col(text), F.lit(CNPJ_PATTERN), 0)
+    return F.transform(found, lambda cnpj: F.regexp_replace(cnpj, "[^0-9]", ""))
+
+
 def party_split(instruments: DataFrame) -> DataFrame:
     """One row per party named in each instrument's parties text.
 
@@ -173,24 +184,15 @@ def party_split(instruments: DataFrame) -> DataFrame:
     ones dropped. Parties separated only by line breaks on the page arrive
     joined and stay one piece.
     """
-    pieces = F.filter(
-        F.transform(F.split(F.col("partes"), "[&;]"), unicode_strip), lambda p: p != ""
-    )
-    return instruments.select(*ARCHIVE_KEY, F.posexplode(pieces).alias("party_idx", "party")).withColumn(
+    return instruments.select(*ARCHIVE_KEY, F.posexplode(party_names("partes")).alias("party_idx", "party")).withColumn(
         "party_idx", F.col("party_idx").cast("int")
     )
 
 
 def cnpj_index(instruments: DataFrame) -> DataFrame:
     """Company tax ids (CNPJ) mentioned in each instrument's parties."""
-    found = instruments.select(
-        *ARCHIVE_KEY, F.explode(F.regexp_extract_all(F.col("partes"), F.lit(CNPJ_PATTERN), 0)).alias("_raw")
-    )
-    return (
-        found.withColumn("cnpj", F.regexp_replace("_raw", "[^0-9]", ""))
-        .groupBy("cnpj", *ARCHIVE_KEY)
-        .agg(F.count(F.lit(1)).cast("int").alias("n_mentions"))
-    )
+    found = instruments.select(*ARCHIVE_KEY, F.explode(tax_ids("partes")).alias("cnpj"))
+    return found.groupBy("cnpj", *ARCHIVE_KEY).agg(F.count(F.lit(1)).cast("int").alias("n_mentions"))
 
 
 def normalize_cnpjs(cnpjs: list[str]) -> list[str]:

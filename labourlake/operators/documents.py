@@ -6,10 +6,11 @@ where it is scanned, and records are joined to that byte-free index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourlake.functions.columns import sha256_hex
+from labourlake.functions.columns import join_hot_split, sha256_hex
+from labourlake.schemas import ROW_KEY
 
 DEFAULT_ORIGIN = "https://www3.example.gov"
 
@@ -100,3 +101,21 @@ def attach_documents(linked: DataFrame, checksums: DataFrame) -> DataFrame:
         F.when(status == "ok", F.col("pdf_sha256")).alias("pdf_sha256"),
         F.when(status == "ok", F.col("n_bytes")).alias("n_bytes"),
     )
+
+
+def document_as_of(linked: DataFrame, checksums: DataFrame) -> DataFrame:
+    """For each record, the latest good document of its URL up to its own run.
+
+    ``linked`` holds records with ``url``. Runs are compared once per URL and
+    run, not per record, so a URL that very many records share costs no more
+    than its runs; its records are then joined apart from the others.
+    """
+    at = F.concat_ws(" ", "run_id", "url")
+    asked = linked.filter("url is not null").groupBy("url", "run_id").agg(F.count("*").alias("n"))
+    good = checksums.filter("ok").select("url", "run_id", F.struct(F.col("run_id").alias("doc_run_id"), "pdf_sha256", "n_bytes").alias("document"))
+    up_to_now = Window.partitionBy("url").orderBy("run_id")  # includes rows of the same run
+    known = asked.unionByName(good, allowMissingColumns=True).withColumn("document", F.max("document").over(up_to_now))
+    found = known.filter("n is not null").select(at.alias("at"), "n", "document")
+    records = linked.select(*ROW_KEY, "url", F.when(F.col("url").isNotNull(), at).alias("at"))
+    joined = join_hot_split(records, found.select("at", "document"), "at", found.select("at", "n"), "left")
+    return joined.select(*ROW_KEY, "url", "document.doc_run_id", "document.pdf_sha256", "document.n_bytes")

@@ -192,7 +192,83 @@ OBSERVATIONS = [
     seen(2, "SC", "1", 1, 4, KEY_G, "G/1", REVISED, f"{ORIGIN}/d/7.pdf", "not_captured"),
 ]
 
+# Every row of seven cells, on any page: place, id, dates, parties, raw link and request code's label.
+LISTED = [
+    ((1, "SC", "1", 1, 1), "A/1", ("05/03/2023", "01/03/2023", *Y2023), "Sind X e Emp Y 11.111.111/0001-11", "/d/1.pdf", "CCT"),
+    ((1, "SC", "1", 1, 2), "B/1", ("10/03/2023", "20/03/2023", "01/02/2023", "30/04/2023"), "São Z 11.111.111/0001-11, 11.111.111/0001-11, 911.111.111/0001-11", None, "CCT"),
+    ((1, "SC", "1", 3, 1), "C/1", ("n/d", "31/02/2023", "01/06/2023", "01/05/2023"), "Sind C", "doc/3.pdf", "CCT"),
+    ((1, "SC", "1", 5, 1), "D/1", ("05/03/2023", "01/03/2023", *Y2023), "Sind D", "/d/1.pdf", "CCT"),
+    ((1, "SC", "2", 1, 1), "E/1", ("01/02/2022", "01/02/2022", "", "31/12/2022"), "Sind E", "//cdn.example.net/5.pdf", "ACT"),
+    ((1, "SP", "4", 1, 1), "F/1", ("", "", "01/01/2020", "05/03/2021 10:30"), "Sind F", "", "DESCONHECIDO"),
+    ((2, "SC", "1", 1, 1), "A/1", ("05/03/2023", "01/03/2023", *Y2023), "Sind X", "/d/1.pdf", "CCT"),
+    ((2, "SC", "1", 1, 2), "A_1", ("06/03/2023", "01/03/2023", *Y2023), "Emp Y 22.222.222/0001-22", "https://files.example.org/a.pdf", "CCT"),
+    ((2, "SC", "1", 1, 3), "C/1", ("07/03/2022", "01/03/2022", "01/03/2022", "31/03/2024"), "Sind C", "/d/3.pdf", "CCT"),
+    ((2, "SC", "1", 1, 4), "G/1", ("09/03/2023", "01/03/2023", "15/03/2023", "10/03/2024"), "Sind G", "/d/7.pdf", "CCT"),
+]
+YEARS = {"A/1": "2023", "B/1": "2023", "C/1": "n/d", "D/1": "2023", "E/1": "2022", "F/1": "0000", "A_1": "2023", "G/1": "2023"}
+
+
+def year(place, id_):
+    return "2022" if (place[0], id_) == (2, "C/1") else YEARS[id_]
+
+
+def captured(place):
+    return JAN if place[0] == 1 else FEB
+
+
+# Records before their shard's end, with the page they stand on and the document's address.
+KEPT = list(zip([row for row in LISTED if row[1] != "D/1"], [FIRST, FIRST, THIRD, ACT, UNKNOWN, *[REVISED] * 4], [o[11] for o in OBSERVATIONS]))
+
+STRUCTURED = [
+    (*KEY_A, day("2023-03-06"), day("2023-01-01"), day("2023-12-31"), ["Emp Y 22.222.222/0001-22"], ["22222222000122"], True),
+    (*KEY_B, day("2023-03-10"), day("2023-02-01"), day("2023-04-30"), ["São Z 11.111.111/0001-11, 11.111.111/0001-11, 911.111.111/0001-11"], ["11111111000111"], False),
+    (*KEY_C, day("2022-03-07"), day("2022-03-01"), day("2024-03-31"), ["Sind C"], [], True),
+    (*KEY_G, day("2023-03-09"), day("2023-03-15"), day("2024-03-10"), ["Sind G"], [], False),
+]
+
 EXPECTED = {
+    extraction.result_tables: [
+        (1, "SC", "1", 1, "class", 4), (1, "SC", "1", 2, "failed", 0), (1, "SC", "1", 3, "class", 2), (1, "SC", "1", 4, "class", 1),
+        (1, "SC", "1", 5, "class", 2), (1, "SC", "2", 1, "class", 2), (1, "SP", "4", 1, "first", 2), (1, "SP", "4", 2, "none", 0),
+        (2, "SC", "1", 1, "class", 5), (2, "SC", "1", 2, "class", 1),
+    ],
+    extraction.table_rows: [*[(*place, 7) for place, *_ in LISTED], (1, "SC", "1", 1, 3, 2)],
+    extraction.valid_rows: [(*place, 7) for place, *_ in LISTED],
+    extraction.cell_texts: [
+        (*place, i, text) for place, id_, dates, parties, _, _ in LISTED for i, text in enumerate([id_, "", *dates, parties])
+    ],
+    extraction.document_links: [(*place, link) for place, *_, link, _ in LISTED],
+    extraction.instrument_fields: [(*place, id_, *dates, parties, link) for place, id_, dates, parties, link, _ in LISTED],
+    extraction.type_labels: [(*place, tipo) for place, *_, tipo in LISTED],
+    extraction.enrich_records: [(*place, tipo, year(place, id_), "MEDIADOR", captured(place)) for place, id_, *_, tipo in LISTED],
+    extraction.pagination_cutoff: [
+        (1, "SC", "1", 1, False, 2, 4), (1, "SC", "1", 2, True, 0, 4), (1, "SC", "1", 3, False, 1, 4),
+        (1, "SC", "2", 1, False, 1, None), (1, "SP", "4", 1, False, 1, 2), (2, "SC", "1", 1, False, 4, 2),
+    ],
+    extraction.parsed_records: [
+        (*place, id_, tipo, *dates, parties, link, year(place, id_), "MEDIADOR", captured(place), sha(html.encode()))
+        for (place, id_, dates, parties, link, tipo), html, _ in KEPT
+    ],
+    documents.resolve_links: [(*place, link, url) for (place, *_, link, _), _, url in KEPT],
+    documents.document_as_of: [
+        (*place, url, *{f"{ORIGIN}/d/1.pdf": [(1, sha(ONE), 8), (2, sha(TWO), 9)][place[0] - 1], f"{ORIGIN}/d/3.pdf": (2, sha(TWO), 9),
+                        f"{ORIGIN}//cdn.example.net/5.pdf": (1, sha(ERROR_PAGE), 19)}.get(url, (None, None, None)))
+        for (place, *_), _, url in KEPT
+    ],
+    catalog.party_split: [
+        (*KEY_A, 0, "Emp Y 22.222.222/0001-22"), (*KEY_B, 0, "São Z 11.111.111/0001-11, 11.111.111/0001-11, 911.111.111/0001-11"),
+        (*OLD_KEY_C, 0, "Sind C"), (*KEY_C, 0, "Sind C"), (*KEY_E, 0, "Sind E"), (*KEY_F, 0, "Sind F"), (*KEY_G, 0, "Sind G"),
+    ],
+    catalog.overlapping_agreements: [
+        (*key, party, 0, 0) for key, party in [
+            (KEY_A, "emp y 22.222.222/0001-22"), (KEY_B, "são z 11.111.111/0001-11, 11.111.111/0001-11, 911.111.111/0001-11"),
+            (KEY_C, "sind c"), (KEY_G, "sind g"),
+        ]
+    ],
+    archive.structured_layer_build: STRUCTURED,
+    streams.incremental_shard_state: [
+        (1, "SC", "1", 4, 3, 1, False), (1, "SC", "2", None, 1, 0, False), (1, "SP", "4", 2, 1, 0, True), (2, "SC", "1", 2, 4, 0, True),
+    ],
     crawl.shard_totals: [(*shard, SAVED.get(shard, 0)) for shard in {*GRID, *SAVED}],
     crawl.page_progress: [
         (1, "SC", "1", 1, 2, 2), (1, "SC", "1", 2, 0, 2), (1, "SC", "1", 3, 1, 3),
