@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.operators import crawl
+from labourlake.operators import crawl, difference
 from labourlake.operators.archive import OBSERVATION_LOG_COLUMNS
 from labourlake.plans import ingest as plan
 from labourlake.plans.flow import Flow
 from labourlake.plans.layer import build_layer
 from labourlake.session import fresh_output
-from labourlake.sinks import writers
+from labourlake.sinks import chunks, writers
 from labourlake.sources import archive as legacy
 from labourlake.sources.tables import listing_pages, read_table, split_listing_rows
 
@@ -126,6 +126,26 @@ def structured_layer_build(spark: SparkSession, root: str) -> DataFrame:
     return build_layer(spark, Flow(spark, root), fresh_output(spark, "layer"))
 
 
+def archive_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Where the older archive and the current one differ, key by key."""
+    path = fresh_output(spark, "compared")
+    folders, _ = legacy.archive_scan(read_table(spark, root, "legacy_archive"), bodies=False)
+    difference.store_hash_tree(difference.old_instruments(folders), f"{path}/old")
+    current = Flow(spark, root).instruments.withColumnRenamed("pdf_sha256", "document")
+    difference.store_hash_tree(current, f"{path}/new")
+    return difference.archive_difference(spark, f"{path}/old", f"{path}/new")
+
+
+def chunked_document_store(spark: SparkSession, root: str) -> DataFrame:
+    """All linked and deposited documents, rebuilt from a store that keeps common parts once."""
+    flow = Flow(spark, root)
+    linked = writers.document_bodies(flow.observations, flow.blobs).select("pdf_sha256", "content")
+    deposited = read_table(spark, root, "deposited_documents").filter(F.length("content") > 0)
+    path = fresh_output(spark, "chunked")
+    chunks.store_chunked(spark, linked.unionByName(deposited.select(F.sha2("content", 256).alias("pdf_sha256"), "content")), path)
+    return chunks.rebuilt_documents(spark, path)
+
+
 # Reference SQL (DuckDB) for jobs whose result SQL can state; tests compare them.
 LISTING_SCAN_SQL = """
 SELECT DISTINCT run_id, uf, tipo_codigo, pagina, fetched_at, html FROM listing_pages

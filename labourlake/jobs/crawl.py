@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.operators import crawl, extract
+from labourlake.operators import crawl, extract, run_sketches
 from labourlake.plans.flow import Flow, captured_pages
+from labourlake.session import fresh_output
 from labourlake.sources.tables import read_table
 
 
@@ -124,6 +125,13 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return crawl.run_summary(read_table(spark, root, "runs"), extract.with_stops(flow.parsed, flow.n_shards), flow.observations)
 
 
+def run_overlap_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """About how many instruments any two runs share, from one stored sketch per run."""
+    path = fresh_output(spark, "run-sketches")
+    run_sketches.run_sketches(_all_pages_flow(spark, root).records).write.parquet(path)
+    return run_sketches.shared_instruments(spark.read.parquet(path))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above whose result SQL can state directly; tests compare them.
 

@@ -102,3 +102,11 @@ def merge_instruments(obs: DataFrame, order=None) -> DataFrame:
         F.col("document.n_bytes").alias("n_bytes"),
         "n_seen",
     ).select(*INSTRUMENT_COLUMNS)
+
+
+def latest_listings(records: DataFrame) -> DataFrame:
+    """One row per archive key: its latest record, without a document, and how often it was listed."""
+    fields = ["data_registro", "data_assinatura", "vigencia_inicio", "vigencia_fim", "partes", "link_pdf", "run_id", "pagina", "row_idx"]
+    latest = F.max_by(F.struct(*fields), seen_order())
+    listed = archive_keys(records).groupBy(*ARCHIVE_KEY).agg(latest.alias("latest"), F.count("*").alias("n_seen"))
+    return listed.select(*ARCHIVE_KEY, "latest.*", "n_seen")

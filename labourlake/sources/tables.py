@@ -43,13 +43,14 @@ def split_listing_rows(raw: DataFrame, distinct: bool = True) -> tuple[DataFrame
     return good, bad
 
 
-def listing_scan(spark: SparkSession, path: str, format: str = "parquet", charset: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+def listing_scan(spark: SparkSession, path: str, format: str = "parquet", charset: str | dict[int, str] = "UTF-8") -> tuple[DataFrame, DataFrame]:
     """Read captured listing pages in place of live listing requests.
 
     ``format`` is ``parquet`` or ``json`` for tables of listing rows, or
     ``html`` for a folder of page files laid out as
-    ``{run_id}/{uf}/{tipo_codigo}/{pagina}.html``, decoded with ``charset``
-    and stamped with the file's modification time. Returns the usable pages
+    ``{run_id}/{uf}/{tipo_codigo}/{pagina}.html``, decoded with ``charset``,
+    one for all or one for each run, and stamped with the file's modification
+    time. What a page says about its own charset doesn't count. Returns the usable pages
     and the quarantined rows.
     """
     if format == "html":
@@ -59,6 +60,9 @@ def listing_scan(spark: SparkSession, path: str, format: str = "parquet", charse
             .option("pathGlobFilter", "*.html")
             .load(path)
         )
+        charsets = charset if isinstance(charset, dict) else {}
+        by_run = [F.when(F.col("run_id").isin([run for run, c in charsets.items() if c == name]), F.decode("content", name)) for name in sorted(set(charsets.values()))]
+        html = F.coalesce(*by_run) if by_run else F.decode("content", charset)
         pattern = r"([^/]+)/([^/]+)/([^/]+)/([^/]+)\.html$"
         raw = files.select(
             F.expr(f"try_cast(regexp_extract(path, '{pattern}', 1) as bigint)").alias("run_id"),
@@ -66,8 +70,8 @@ def listing_scan(spark: SparkSession, path: str, format: str = "parquet", charse
             F.nullif(F.regexp_extract("path", pattern, 3), F.lit("")).alias("tipo_codigo"),
             F.expr(f"try_cast(regexp_extract(path, '{pattern}', 4) as int)").alias("pagina"),
             F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-            F.decode("content", charset).alias("html"),
-        )
+            "content",
+        ).select("run_id", "uf", "tipo_codigo", "pagina", "fetched_at", html.alias("html"))
     elif format in ("parquet", "json"):
         raw = spark.read.schema(LISTING_PAGES).format(format).load(path)
     else:

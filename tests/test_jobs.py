@@ -266,6 +266,12 @@ EXPECTED = {
         ]
     ],
     archive.structured_layer_build: STRUCTURED,
+    archive.archive_difference: [
+        (*KEY_A, "changed", ["data_assinatura", "data_registro", "document", "id_mediador", "link_pdf", "partes", "vigencia_fim", "vigencia_inicio"]),
+        ("SC", "2021", "CCT", "L_1", "only_old", []), ("SP", "n/d", "ACT", "M_1", "only_old", []),
+        *[(*key, "only_new", []) for key in (KEY_B, OLD_KEY_C, KEY_C, KEY_E, KEY_F, KEY_G)],
+    ],
+    crawl.run_overlap_sketches: [(1, 2, 5, 3, 1), (1, 3, 5, 1, 0), (2, 3, 3, 1, 0)],
     streams.incremental_shard_state: [
         (1, "SC", "1", 4, 3, 1, False), (1, "SC", "2", None, 1, 0, False), (1, "SP", "4", 2, 1, 0, True), (2, "SC", "1", 2, 4, 0, True),
     ],
