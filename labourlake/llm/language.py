@@ -36,7 +36,9 @@ LEAST_MARGIN = 0.01
 
 def letters(text: str | None) -> bytes:
     """The words of ``text`` in lower case with one space between them; empty if it has no letter."""
-    return NO_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    text = text or ""
+    # Words of numerals such as "²½" or "Ⅳ" have no letter.
+    return NO_LETTERS.sub(" ", text.lower()).strip().encode() if any(map(str.isalpha, text)) else b""
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
