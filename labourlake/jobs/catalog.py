@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.operators import catalog, overlaps, parties
+from labourlake.operators import aliases, catalog, overlaps, parties
 from labourlake.plans.flow import Flow
 from labourlake.sources.tables import read_table
 
@@ -102,3 +102,8 @@ def bargaining_gaps(spark: SparkSession, root: str) -> DataFrame:
 def overlapping_agreements(spark: SparkSession, root: str) -> DataFrame:
     """Per instrument and party, its other instruments in force at the same time."""
     return overlaps.overlapping_agreements(Flow(spark, root).instruments)
+
+
+def party_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, the usual spelling of party names that look misspelt."""
+    return aliases.party_aliases(Flow(spark, root).instruments)
