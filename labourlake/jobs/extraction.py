@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labourlake.functions.column_order import usual_columns
 from labourlake.operators import extract
 from labourlake.plans.flow import Flow
 from labourlake.schemas import ROW_KEY
@@ -40,6 +41,12 @@ def instrument_fields(spark: SparkSession, root: str) -> DataFrame:
     return extract.instrument_fields(Flow(spark, root).parsed)
 
 
+def repaired_fields(pages: DataFrame, css_class: str = extract.DEFAULT_CLASS) -> DataFrame:
+    """The registry records of pages whose columns may stand in any order."""
+    usual = pages.withColumn("html", usual_columns(F.col("html"), css_class))
+    return extract.instrument_fields(extract.parse_pages(usual, css_class, persist=False))
+
+
 def type_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each record's type label from its page's request code."""
     flow = Flow(spark, root)
