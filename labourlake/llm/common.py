@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -18,14 +20,39 @@ def ascii_lower(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+# The list that takes the folders now written, if anyone asked for them.
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def written_steps() -> Iterator[list[str]]:
+    """Lists the folders that :func:`stored` writes within the block, in order."""
+    folders: list[str] = []
+    token = _noted.set(folders)
+    try:
+        yield folders
+    finally:
+        _noted.reset(token)
+
+
+def remove_steps(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Delete folders listed by :func:`written_steps` once nothing reads them any more."""
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then neither repeat the work behind it nor depend on the
     executors that did it.
+    The folder stays until a caller that listed it removes it.
     """
     path = fresh_output(df.sparkSession, name)
     df.write.parquet(path)
+    if (folders := _noted.get()) is not None:
+        folders.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

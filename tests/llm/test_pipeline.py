@@ -1,10 +1,12 @@
 """The corpus pipeline, stage by stage."""
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from labourlake.llm import queries, toxicity
 from labourlake.llm.common import stored, table
+from labourlake.session import shared_dir
 
 
 def test_stages_keep_columns_and_pack_what_is_left(spark, mid_root):
@@ -43,3 +45,12 @@ def test_only_the_rejected_rows_of_shared_ids_go(spark, tmp_path, monkeypatch):
     left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(docs, schema), "")
     assert sorted(r["text"].strip() for r in left.collect()) == sorted(near.values())
     assert {r["doc_id"] for r in left.collect()} == {5, 3, None}
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark, small_root):
+    written = Path(shared_dir(spark).removeprefix("file:")) / "labourlake"
+    before = set(written.iterdir()) if written.exists() else set()
+    packed = corpus_pipeline.run(spark, small_root)
+    (left,) = set(written.iterdir()) - before
+    assert left.name.startswith("packing")
+    assert packed.count() > 0
