@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.llm import exact_dedup, leaks, packing, queries, simhash, toxicity
-from labourlake.llm.common import stored, table
+from labourlake.llm.common import remove_steps, stored, table, written_steps
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -61,8 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages, one after the other, over the table ``documents``."""
-    docs = table(spark, root, "documents")
+    """All stages, one after the other, over the table ``documents``.
+
+    What a stage wrote on its way goes when its result is written, and that
+    result goes when the next stage has its own; only the last one stays.
+    """
+    docs, last = table(spark, root, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name)
+        with written_steps() as folders:
+            docs = stored(stage(spark, docs, root), name)
+        remove_steps(spark, last + folders[:-1])
+        last = folders[-1:]
     return docs
