@@ -7,13 +7,14 @@ import random
 import zlib
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from labourlake.functions.columns import join_hot_split
 from labourlake.functions.pdf_text import document_text
-from labourlake.functions.shingles import jaccard, shingle_set
+from labourlake.functions.shingles import jaccard, shingle_set, sketch
 from labourlake.operators import search, texts
-from labourlake.operators.similarity import near_duplicate_documents
+from labourlake.operators.similarity import candidate_pairs, near_duplicate_documents
 
 
 def pdf(*streams, flate=False):
@@ -134,6 +135,19 @@ def test_near_duplicates_against_all_pairs(spark):
         assert math.isclose(s, exact[pair])
 
 
+def test_documents_that_only_share_a_band_key_are_no_candidates(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(40):
+        mins = [7] * 6 + [rng.getrandbits(62) for _ in range(66)]
+        if i == 1:  # as the first document but for 18 values, which just allows a pair
+            mins = rows[0][2][:54] + [value ^ 1 for value in rows[0][2][54:]]
+        packed = [int(word) for word in sketch(np.array(mins, dtype=np.uint64)).view(np.int64)]
+        rows.append((f"{i:064x}", 100, mins, [5] + [rng.getrandbits(62) for _ in range(11)], packed))
+    sigs = spark.createDataFrame(rows, "pdf_sha256 string, n long, mins array<long>, bands array<long>, sketch array<long>")
+    assert [tuple(pair) for pair in candidate_pairs(sigs).collect()] == [(rows[0][0], rows[1][0])]
+
+
 def test_shingles_are_exact_integers():
     assert len(shingle_set(b"abcdefgh")) == 1
     assert len(shingle_set(b"abcdefghabcdefgh")) == 8
