@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.operators import crawl, documents, extract
-from labourlake.plans.flow import Flow
+from labourlake.plans.flow import Flow, spread_over_cores
 from labourlake.schemas import BLOBS, FETCH_LOG, INSTRUMENTS, LISTING_PAGES, PAGE_KEY, SHARD_KEY
 from labourlake.session import fresh_output
 from labourlake.sinks import writers
@@ -162,7 +162,7 @@ class PageGroups:
         all others of its state, as they share one label.
         """
         unknown = [(uf, None) for uf, code in touched if same_label and code not in self.codes]
-        parsed = extract.with_listings(batch)
+        parsed = extract.with_listings(spread_over_cores(batch))
         stored = state.add_to_groups(self.spark, parsed, f"{self.out}/store", touched + unknown, self.codes)
         return Flow(self.spark, self.root, types=self.types, parsed=stored.dropDuplicates(PAGE_KEY).persist(), checksums=self.checksums)
 
@@ -240,7 +240,7 @@ def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str,
 
     inst_path = f"{out}/instruments"
     ddl = INSTRUMENTS
-    state.partitioned_table(spark, table, inst_path, ddl, writers.PARTITIONS)
+    state.partitioned_table(spark, table, inst_path, ddl, writers.FEW_PARTITIONS)
     groups = PageGroups(spark, root, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -249,10 +249,10 @@ def stream_ingest_archive(spark: SparkSession, root: str, out: str, table: str,
         fresh = flow.instruments.persist()
         labels = extract.type_labels(spark.createDataFrame(touched, "uf string, tipo_codigo string"), groups.types)
         labels = labels.select("uf", "tipo").distinct()
-        before = spark.table(table).join(F.broadcast(labels), ["uf", "tipo"], "left_semi").select(*writers.PARTITIONS).distinct()
-        after = fresh.select(*writers.PARTITIONS).distinct()
-        stale = [r.asDict() for r in before.join(after, writers.PARTITIONS, "left_anti").collect()]
-        state.replace_partitions(spark, table, fresh, stale, writers.PARTITIONS)
+        before = spark.table(table).join(F.broadcast(labels), ["uf", "tipo"], "left_semi").select(*writers.FEW_PARTITIONS).distinct()
+        after = fresh.select(*writers.FEW_PARTITIONS).distinct()
+        stale = [r.asDict() for r in before.join(after, writers.FEW_PARTITIONS, "left_anti").collect()]
+        state.replace_partitions(spark, table, writers.in_key_ranges(fresh, writers.FEW_PARTITIONS), stale, writers.FEW_PARTITIONS)
         fresh.unpersist()
         flow.parsed.unpersist()
         spark.sql(f"REFRESH TABLE {table}")
